@@ -55,9 +55,12 @@ def coalesce_latest(df: DataFrame, keys: str | Sequence[str], order: Column | st
 
 def last_non_null_per_group(df: DataFrame, keys: Sequence[str], order: str, col: str,
                             first: bool = False, blank_is_null: bool = False) -> DataFrame:
-    """Per group key, the last (or first) non-NULL value of ``col`` by ``order``: (keys..., col)."""
+    """Per group key, the last (or first) non-NULL value of ``col`` by ``order``: (keys..., col).
+
+    Ties on ``order`` go to the larger value for the last and the smaller for the first.
+    """
     value = blank_to_null(col) if blank_is_null else F.col(col)
-    rank = F.when(value.isNotNull(), F.col(order))
+    rank = F.when(value.isNotNull(), F.struct(F.col(order), value))
     pick = F.min_by(value, rank) if first else F.max_by(value, rank)
     return df.groupBy(*keys).agg(pick.alias(col))
 
@@ -164,3 +167,28 @@ def add_lags(df: DataFrame, entity: str, time: str, cols: Sequence[str], suffix:
         v = F.lag(c).over(w)
         lagged[f"{c}{suffix}"] = v if fill is None else F.coalesce(v, F.lit(fill))
     return df.withColumns(lagged)
+
+
+def forward_fill_split(df: DataFrame, entity: str, bucket: Column, order: Sequence[Column | str],
+                       cols: Sequence[str], suffix: str = "") -> DataFrame:
+    """:func:`forward_fill` for entities too large for one task.
+
+    Rows are windowed per (entity, bucket) where ``bucket`` is a coarse, order-monotone
+    key such as the year. Each bucket's last non-NULL value is then carried into the
+    following buckets by a small window over the per-bucket summary, which is joined
+    back. A single entity with a third of all rows is spread over its buckets.
+    ``order`` holds plain ascending columns; NULL sorts first.
+    """
+    order = [F.col(o) if isinstance(o, str) else o for o in order]
+    out = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(entity, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = out.withColumns({f"_in_{c}": F.last(F.col(c), ignorenulls=True).over(inner) for c in cols})
+    key = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
+    summary = out.groupBy(entity, "_bucket").agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"_last_{c}") for c in cols])
+    before = Window.partitionBy(entity).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(entity, "_bucket", *[
+        F.last(F.col(f"_last_{c}"), ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols])
+    out = out.join(carry, [entity, "_bucket"], "left")
+    out = out.withColumns({f"{c}{suffix}": F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}")) for c in cols})
+    return out.drop("_bucket", *[f"_in_{c}" for c in cols], *[f"_carry_{c}" for c in cols])
