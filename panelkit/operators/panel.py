@@ -42,12 +42,12 @@ def coalesce_latest(df: DataFrame, keys: str | Sequence[str], order: Column | st
                     cols: Sequence[str], order_alias: str | None = None) -> DataFrame:
     """Per key, each column's value from the latest row (by ``order``) where it is not NULL.
 
-    Different columns may come from different rows. With ``order_alias`` the latest
-    order value itself is returned too.
+    Different columns may come from different rows; rows tied on ``order`` give the
+    larger value. With ``order_alias`` the latest order value itself is returned too.
     """
     keys = _cols(keys)
     order = F.col(order) if isinstance(order, str) else order
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in cols]
+    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(order, F.col(c)))).alias(c) for c in cols]
     if order_alias:
         aggs.append(F.max(order).alias(order_alias))
     return df.groupBy(*keys).agg(*aggs)
@@ -70,18 +70,24 @@ def fill_from_groups(df: DataFrame, col: str, groupings: Sequence[Sequence[str]]
     """Fills only NULL values of ``col`` in passes, each seeing the previous.
 
     Pass i uses the last (or first, per ``firsts``) non-NULL value among rows sharing
-    ``groupings[i]``, ordered by ``order``. Rows whose group key has a NULL are not
-    filled by that pass. Each pass is a pre-aggregated lookup joined back, so a hot
-    group is combined map-side.
+    ``groupings[i]``, ordered by ``order`` (ties: larger value last, smaller first).
+    Rows whose group key has a NULL are not filled by that pass; they are spread over
+    partitions by a hash of the row instead of forming one large NULL-key group. Each
+    pass is one window, so the plan grows linearly with the number of passes.
     """
     out = df
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     for keys, first in zip(groupings, firsts):
         keys = list(keys)
-        lookup = last_non_null_per_group(out.where(F.col(col).isNotNull()), keys, order, col, first=first)
-        lookup = lookup.withColumnRenamed(col, "_fill")
-        out = (out.join(lookup, keys, "left")
-               .withColumn(col, F.coalesce(F.col(col), F.col("_fill")))
-               .drop("_fill"))
+        known = F.lit(True)
+        for k in keys:
+            known = known & F.col(k).isNotNull()
+        spread = F.when(~known, row_hash)
+        w = (Window.partitionBy(*[F.col(k) for k in keys], spread)
+             .orderBy(F.col(order), F.col(col))
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        pick = F.first(col, ignorenulls=True) if first else F.last(col, ignorenulls=True)
+        out = out.withColumn(col, F.coalesce(F.col(col), F.when(known, pick.over(w))))
     return out
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelkit.plans import audits, links, ratios, stocks
+from panelkit.plans import audits, earnings, links, ratios, stocks
 from panelkit.plans.fundamentals import FIRM_YEAR_PANEL_CTE
 from tests.conftest import assert_same_rows, duck
 
@@ -44,3 +44,25 @@ def test_matches_reference_sql(spark, root, name):
 def test_odd_tables(spark, odd_root, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd_root), duck(odd_root), sql)
+
+
+EARNINGS = {
+    "earnings_clean": (earnings.earnings_clean, earnings.EARNINGS_CLEAN_SQL),
+    "match_keys": (earnings.match_keys, earnings.MATCH_KEYS_SQL),
+    "match_report": (earnings.match_report_query, earnings.MATCH_REPORT_SQL),
+    "resolve_entities": (earnings.resolve_entities, earnings.RESOLVE_ENTITIES_SQL),
+    "drop_conflicted_entities": (earnings.drop_conflicted_entities, earnings.DROP_CONFLICTED_ENTITIES_SQL),
+    "dedupe_by_majority": (earnings.dedupe_by_majority, earnings.DEDUPE_BY_MAJORITY_SQL),
+    "join_next_period": (earnings.join_next_period, earnings.JOIN_NEXT_PERIOD_SQL),
+    "entity_aliases": (earnings.entity_aliases, earnings.ENTITY_ALIASES_SQL),
+    "missing_keys": (earnings.missing_keys_query, earnings.missing_keys_sql(FIRM_YEAR_PANEL_CTE)),
+    "coalesce_latest": (earnings.coalesce_latest_query, earnings.COALESCE_LATEST_SQL),
+}
+
+
+@pytest.mark.parametrize("name", list(EARNINGS))
+@pytest.mark.parametrize("tables", ["root", "odd_root"])
+def test_earnings_match_reference_sql(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
+    query, sql = EARNINGS[name]
+    assert_same_rows(query(spark, folder), duck(folder), sql)
