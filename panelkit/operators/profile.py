@@ -77,7 +77,8 @@ def profile_numeric(df: DataFrame, cols: Sequence[str] | None = None, exact: boo
             "variable", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     out = counts.join(moments, "variable").join(qs, "variable", "left")
     out = out.select("variable", *[F.col(c).cast("long") for c in ("rows", "distinct", "missing", "infinite", "zeros")],
-                     "min", "max", "mean", "std", "total", *[F.col(n).cast("double") for n in names])
+                     "min", "max", "mean", "std", "total",
+                     *[F.col(n).cast("double") for n in ("median", "p01", "p05", "p95", "p99")])
     return _order_like(out, cols)
 
 

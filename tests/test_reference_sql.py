@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelkit.plans import audits, earnings, links, ratios, stocks
+from panelkit.plans import audits, earnings, features, links, profiles, ratios, stocks
 from panelkit.plans.fundamentals import FIRM_YEAR_PANEL_CTE
 from tests.conftest import assert_same_rows, duck
 
@@ -66,3 +66,24 @@ def test_earnings_match_reference_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     query, sql = EARNINGS[name]
     assert_same_rows(query(spark, folder), duck(folder), sql)
+
+
+FEATURES = {
+    "percent_change": (features.percent_change, features.PERCENT_CHANGE_SQL),
+    "scale_by_assets": (features.scale_by_assets, features.SCALE_BY_ASSETS_SQL),
+    "winsorize": (features.winsorize, features.WINSORIZE_SQL),
+    "scale_magnitude": (features.scale_magnitude, features.SCALE_MAGNITUDE_SQL),
+    "prune_sparse": (features.prune_sparse, features.PRUNE_SPARSE_SQL),
+    "describe_columns": (features.describe_columns, features.DESCRIBE_COLUMNS_SQL),
+    "profile_numeric": (profiles.profile_numeric, profiles.PROFILE_NUMERIC_SQL),
+    "profile_dates": (profiles.profile_dates, profiles.PROFILE_DATES_SQL),
+    "column_profile": (profiles.column_profile, profiles.COLUMN_PROFILE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", list(FEATURES))
+@pytest.mark.parametrize("tables", ["root", "odd_root"])
+def test_features_match_reference_sql(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
+    query, sql = FEATURES[name]
+    assert_same_rows(query(spark, folder), duck(folder), sql)
