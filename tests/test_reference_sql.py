@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelkit.plans import audits, earnings, features, links, profiles, ratios, stocks
+from panelkit.plans import audits, earnings, features, links, profiles, ratios, stocks, validation
 from panelkit.plans.fundamentals import FIRM_YEAR_PANEL_CTE
 from tests.conftest import assert_same_rows, duck
 
@@ -87,3 +87,20 @@ def test_features_match_reference_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     query, sql = FEATURES[name]
     assert_same_rows(query(spark, folder), duck(folder), sql)
+
+
+VALIDATION = {
+    "rolling_folds": (validation.rolling_folds, validation.ROLLING_FOLDS_SQL),
+    "classification_metrics": (validation.classification_metrics, validation.CLASSIFICATION_METRICS_SQL),
+    "roc_auc": (validation.roc_auc, validation.ROC_AUC_SQL),
+    "best_threshold": (validation.best_threshold, validation.BEST_THRESHOLD_SQL),
+    "fold_scores": (validation.fold_scores, validation.FOLD_SCORES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", list(VALIDATION))
+@pytest.mark.parametrize("tables", ["root", "odd_root"])
+def test_validation_match_reference_sql(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
+    query, sql = VALIDATION[name]
+    assert_same_rows(query(spark, folder), duck(folder), sql)
