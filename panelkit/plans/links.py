@@ -130,6 +130,28 @@ def profile_categorical(spark: SparkSession, root: str) -> DataFrame:
     return categorical_profile(Tables(spark, root).firm_links)
 
 
+def archive_ingest(filings: DataFrame, links: DataFrame) -> DataFrame:
+    """Filing index rows of mapped firms: one row per (accession, archive, firm), tagged with the archive.
+
+    Copies of an accession within one archive count once; a filer number mapped to
+    several firms repeats the row per firm.
+    """
+    cik_firms = links.where(F.col("cik").isNotNull()).select(zero_pad("cik").alias("cik10"), "gvkey").distinct()
+    rows = filings.dropDuplicates(["adsh", "archive"]).withColumn("cik10", zero_pad(F.col("cik").cast("string")))
+    out = rows.join(cik_firms, "cik10")
+    year = F.when(F.col("fy").isNotNull(), F.concat_ws("_", "gvkey", F.col("fy").cast("string")))
+    return out.select("adsh", "archive", "cik10", "gvkey", "form", "fy", year.alias("gvkey_year"))
+
+
+def filing_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Filing index rows of firms in the link table, tagged with their archive; logs multi-firm filers."""
+    t = Tables(spark, root)
+    if log.isEnabledFor(logging.INFO):
+        multi = dependency_violations(t.firm_links.withColumn("cik", zero_pad("cik")), "cik", "gvkey")
+        log.info("filer numbers mapped to several firms: %d", multi.count())
+    return archive_ingest(t.sec_submissions, t.firm_links)
+
+
 def padded_cik_map(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (cik10, gvkey) pairs of the link table."""
     links = Tables(spark, root).firm_links
@@ -196,3 +218,16 @@ SELECT b.variable, (SELECT count(*) FROM firm_links) AS "rows", coalesce(s."dist
          AS missing,
        coalesce(s.blank, 0) AS blank, coalesce(t.top, '') AS top
 FROM base b LEFT JOIN stats s USING (variable) LEFT JOIN tops t USING (variable)"""
+
+FILING_ARCHIVE_INGEST_SQL = """
+WITH m AS (
+  SELECT DISTINCT CASE WHEN length(cik) < 10 THEN lpad(cik, 10, '0') ELSE cik END AS cik10, gvkey
+  FROM firm_links WHERE cik IS NOT NULL
+),
+s AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY adsh, archive) AS rn FROM sec_submissions) WHERE rn = 1
+)
+SELECT s.adsh, s.archive, m.cik10, m.gvkey, s.form, s.fy,
+       CASE WHEN s.fy IS NOT NULL THEN m.gvkey || '_' || CAST(s.fy AS VARCHAR) END AS gvkey_year
+FROM s JOIN m ON (CASE WHEN length(CAST(s.cik AS VARCHAR)) < 10 THEN lpad(CAST(s.cik AS VARCHAR), 10, '0')
+                  ELSE CAST(s.cik AS VARCHAR) END) = m.cik10"""

@@ -117,6 +117,34 @@ def fiscal_year_end_rows(spark: SparkSession, root: str) -> DataFrame:
     return out.select("permno", F.col("year").cast("int"), "public_date", "gvkey", "bm", "roa")
 
 
+def annual_ratio_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Year-end monthly ratios per firm, matched by security number, with next year's EPS and runs.
+
+    Year-end rows (:func:`year_end_rows`) reach firms through the link table's security
+    numbers; a firm with several securities keeps its latest year-end row per year. The
+    EPS of the year and of the next year come from the cleaned, entity-resolved
+    earnings; runs mark consecutive years with a known next-year EPS.
+    """
+    from panelkit.operators.panel import mark_runs
+    from panelkit.plans.earnings import attach_next, majority_rows
+
+    t = Tables(spark, root)
+    ends = year_end_rows(t.firm_ratios).drop("gvkey")
+    permno_firm = (t.firm_links.where(F.col("lpermno").isNotNull())
+                   .select(id_to_string("lpermno").alias("permno"), "gvkey").distinct())
+    firm_years = keep_latest(ends.join(permno_firm, "permno"), ["gvkey", "year"],
+                             ["public_date", "permno", "bm", "roa"])
+    eps = attach_next(majority_rows(t))
+    entity_eps = eps.groupBy("entity_id", "year").agg(F.max("value").alias("eps"),
+                                                     F.max("next_value").alias("eps_next"))
+    from panelkit.plans.earnings import resolve, match_firms
+    entities = resolve(match_firms(t.eps_actuals, t.firm_links)).select("gvkey", "entity_id")
+    out = firm_years.join(entities, "gvkey", "left").join(entity_eps, ["entity_id", "year"], "left")
+    out = mark_runs(out, "gvkey", "year", F.col("eps_next").isNotNull(), min_len=2)
+    return out.select("gvkey", "permno", F.col("year").cast("int"), "public_date", "bm", "roa", "entity_id", "eps",
+                      "eps_next", "in_run", "run_id")
+
+
 # Reference SQL (DuckDB over the raw tables).
 
 FISCAL_YEAR_END_ROWS_SQL = """

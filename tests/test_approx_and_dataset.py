@@ -47,3 +47,17 @@ def test_model_dataset_rows_and_ranges(spark, root):
             v = getattr(r, c)
             assert v is not None and -1.0 <= v <= 1.0, (c, v)
         assert r.label in (0, 1)
+
+
+def test_annual_ratio_panel_keys_and_next_year(spark, root):
+    from panelkit.plans import ratios
+    rows = ratios.annual_ratio_panel(spark, root).collect()
+    keys = [(r.gvkey, r.year) for r in rows]
+    assert len(keys) == len(set(keys))
+    by_entity_year = {(r.entity_id, r.year): r.eps for r in rows if r.entity_id is not None}
+    for r in rows:
+        nxt = by_entity_year.get((r.entity_id, r.year + 1))
+        if r.eps_next is not None and nxt is not None:
+            assert nxt == r.eps_next
+        if r.in_run:
+            assert r.eps_next is not None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelkit.plans import audits, earnings, features, links, profiles, ratios, stocks, validation
+from panelkit.plans import audits, earnings, features, links, profiles, ratios, restartable, stocks, validation
 from panelkit.plans.fundamentals import FIRM_YEAR_PANEL_CTE
 from tests.conftest import assert_same_rows, duck
 
@@ -104,3 +104,27 @@ def test_validation_match_reference_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     query, sql = VALIDATION[name]
     assert_same_rows(query(spark, folder), duck(folder), sql)
+
+
+STAGED = {
+    "panel_stage_restart": (restartable.panel_stage_restart, restartable.PANEL_STAGE_RESTART_SQL),
+    "filing_archive_ingest": (links.filing_archive_ingest, links.FILING_ARCHIVE_INGEST_SQL),
+}
+
+
+@pytest.mark.parametrize("name", list(STAGED))
+@pytest.mark.parametrize("tables", ["root", "odd_root"])
+def test_staged_match_reference_sql(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
+    query, sql = STAGED[name]
+    assert_same_rows(query(spark, folder), duck(folder), sql)
+
+
+def test_stage_rerun_reads_stored_stages(spark, root):
+    from panelkit.sources.stages import is_stored
+    first, fps = restartable.staged_panel(spark, root)
+    rows = sorted(map(tuple, first.collect()), key=repr)
+    assert all(is_stored(spark, name, fp) for name, fp in fps.items())
+    again, fps2 = restartable.staged_panel(spark, root)
+    assert fps2 == fps
+    assert sorted(map(tuple, again.collect()), key=repr) == rows
