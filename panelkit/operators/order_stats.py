@@ -91,20 +91,25 @@ def exact_rank_values(long: DataFrame, group: str, value: str, rank_cols: dict[s
     return picked.groupBy(group).pivot("q", list(rank_cols)).agg(F.first(value))
 
 
-def prefix_sums(df: DataFrame, group: Sequence[str], order: str, values: Sequence[str],
+def prefix_sums(df: DataFrame, group: Sequence[str], order: str | Sequence[str], values: Sequence[str],
                 partitions: int | None = None) -> DataFrame:
     """Adds ``{v}_below``: the sum of ``v`` over the group's rows with a smaller ``order``.
 
-    ``df`` must have one row per (group, order). Rows are range-partitioned on
+    ``order`` is one column or several (compared in turn); ``df`` must have one row per
+    (group, order). Rows are range-partitioned on
     (group, order); running sums are taken inside each (partition, group) block and
     shifted by the totals of the group's earlier blocks, a table bounded by
     partitions x groups. A large group is spread over many tasks.
     """
     spark = df.sparkSession
     group = list(group)
+    order = [order] if isinstance(order, str) else list(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    s = df.repartitionByRange(n, *group, order).withColumn("_pid", F.spark_partition_id())
-    inside = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    checkpoint_root(spark)
+    # Range bounds come from a sample of the input; checkpointing fixes each row's
+    # partition so the block totals and the running sums below see the same layout.
+    s = df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     s = s.withColumns({f"_in_{v}": F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in values})
     blocks = s.groupBy("_pid", *group).agg(*[F.sum(v).alias(f"_blk_{v}") for v in values])
     earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
