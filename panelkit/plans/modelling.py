@@ -52,7 +52,7 @@ def feature_columns(data: DataFrame) -> list[str]:
 def fit_fold(train: DataFrame, features: list[str], params: dict) -> object:
     """A logistic-regression pipeline fitted on one fold's training rows."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=int(params.get("maxIter", 50)),
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=int(params.get("maxIter", 20)),
                             regParam=float(params.get("regParam", 0.01)),
                             elasticNetParam=float(params.get("elasticNetParam", 0.0)), standardization=True)
     return Pipeline(stages=[assembler, lr]).fit(train.withColumn("label", F.col("label").cast("double")))
@@ -90,7 +90,7 @@ def random_trials(n: int, seed: int = 7) -> list[dict]:
     """Random parameter sets for the logistic learner (log-uniform regularisation, uniform mixing)."""
     rng = random.Random(seed)
     return [{"regParam": round(10 ** rng.uniform(-4, 0), 6), "elasticNetParam": round(rng.uniform(0, 1), 3),
-             "maxIter": rng.choice([25, 50, 100])} for _ in range(n)]
+             "maxIter": rng.choice([10, 20, 40])} for _ in range(n)]
 
 
 def read_trial_log(spark: SparkSession, path: str) -> DataFrame:
@@ -178,7 +178,7 @@ def walk_forward_predictions(spark: SparkSession, root: str) -> DataFrame:
     return preds
 
 
-def hyperparameter_search(spark: SparkSession, root: str, n_trials: int = 4) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, root: str, n_trials: int = 3) -> DataFrame:
     """Random search of logistic parameters by mean validation AUC over folds, with a resumable log."""
     data, folds, fp = modelling_inputs(spark, root)
     trials = random_trials(n_trials)
@@ -187,11 +187,11 @@ def hyperparameter_search(spark: SparkSession, root: str, n_trials: int = 4) ->
     return logged.where(F.col("key").isin(keys)).orderBy(F.col("score").desc(), "key")
 
 
-def trial_log_resume(spark: SparkSession, root: str, n_trials: int = 4) -> DataFrame:
+def trial_log_resume(spark: SparkSession, root: str, n_trials: int = 3) -> DataFrame:
     """The trial log after a search stopped half-way and was run again: one row per parameter set."""
     data, folds, fp = modelling_inputs(spark, root)
     trials = random_trials(n_trials)
-    path = scratch_path(spark, "trials", fp)
+    path = scratch_path(spark, "trials_resume", fp)
     search(data, folds, trials[: max(1, n_trials // 2)], path)
     return search(data, folds, trials, path)
 
@@ -237,7 +237,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return importance_table(shapley_explain(spark, root))
 
 
-def direction_study(spark: SparkSession, root: str, n_trials: int = 4, k_groups: int = 3) -> DataFrame:
+def direction_study(spark: SparkSession, root: str, n_trials: int = 3, k_groups: int = 3) -> DataFrame:
     """The whole study: tune on folds, keep each feature group's most informative member, refit, explain.
 
     Returns per fold and role the metrics of the refitted model at threshold 0.5, with
