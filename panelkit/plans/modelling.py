@@ -12,6 +12,8 @@ import hashlib
 import json
 import logging
 import random
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -27,13 +29,15 @@ from panelkit.plans.features import feature_matrix
 from panelkit.plans.fundamentals import enriched_panel, model_sample_rows
 from panelkit.plans.validation import exact_auc, metrics_at, walk_forward_folds
 from panelkit.session import scratch_path
-from panelkit.sources.stages import input_fingerprint, path_exists
+from panelkit.sources.stages import input_fingerprint, path_exists, stored_stage
 from panelkit.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 DEPENDENCE_FEATURES = ("revt", "ni", "at", "epspx")
 KEYS = ("gvkey", "fyear", "period", "label")
+# Fold models fitted at once; each fit is its own Spark job sharing the cluster.
+FIT_PARALLELISM = 8
 
 
 def sample_amounts(t: Tables, cols=DEPENDENCE_FEATURES) -> DataFrame:
@@ -45,6 +49,18 @@ def sample_amounts(t: Tables, cols=DEPENDENCE_FEATURES) -> DataFrame:
         "period", "row_id", "label", "s.feature", "s.value")
 
 
+def stored_sample_amounts(spark: SparkSession, root: str, cols=DEPENDENCE_FEATURES) -> DataFrame:
+    """``sample_amounts`` written once as a stage and read back.
+
+    The dependence measures join and rank this table several times; reading it from a
+    stage keeps their plans short and lets a rerun after a lost executor start from it.
+    """
+    t = Tables(spark, root)
+    fp = input_fingerprint(spark, [t.annual_funda, t.sec_submissions, t.firm_links],
+                           {"stage": "sample_amounts", "cols": list(cols), "v": 1})
+    return stored_stage(spark, "sample_amounts", fp, lambda: sample_amounts(t, cols))
+
+
 def feature_columns(data: DataFrame) -> list[str]:
     return [c for c in data.columns if c not in (*KEYS, "eps_next_change")]
 
@@ -59,27 +75,30 @@ def fit_fold(train: DataFrame, features: list[str], params: dict) -> object:
 
 
 def fold_predictions(data: DataFrame, folds: DataFrame, params: dict | None = None,
-                     features: list[str] | None = None) -> tuple[DataFrame, dict]:
+                     features: list[str] | None = None, parallelism: int = FIT_PARALLELISM) -> tuple[DataFrame, dict]:
     """Per fold: fit on its training periods, score train, valid and test rows (probability of a rise).
 
-    Folds are few (one per year of history); each iteration is one distributed fit.
+    Folds are few (one per year of history) and independent, so their fits are submitted
+    as concurrent Spark jobs (as Spark ML's cross-validation does with ``parallelism``);
+    each fit is still a distributed job over its fold's rows.
     """
     params = params or {}
     features = features or feature_columns(data)
     fold_ids = [r.fold for r in folds.select("fold").distinct().orderBy("fold").collect()]
     rows = data.join(F.broadcast(folds.select("fold", "role", "period")), "period")
-    outs, models = [], {}
+
+    def fit_one(f):
+        return f, fit_fold(rows.where((F.col("fold") == f) & (F.col("role") == "train")), features, params)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(fold_ids)))) as pool:
+        models = dict(pool.map(fit_one, fold_ids))
+    outs = []
     for f in fold_ids:
         part = rows.where(F.col("fold") == f)
-        model = fit_fold(part.where(F.col("role") == "train"), features, params)
-        models[f] = model
-        scored = model.transform(part.withColumn("label", F.col("label").cast("double")))
+        scored = models[f].transform(part.withColumn("label", F.col("label").cast("double")))
         outs.append(scored.select("fold", "role", "gvkey", "fyear", "period", F.col("label").cast("int"),
                                   vector_to_array("probability")[1].alias("score")))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out, models
+    return reduce(DataFrame.unionByName, outs), models
 
 
 def param_key(params: dict) -> str:
@@ -125,36 +144,49 @@ def search(data: DataFrame, folds: DataFrame, trials: list[dict], log_path: str)
 
 
 def modelling_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, str]:
+    """The stored feature matrix, its walk-forward folds and the inputs' fingerprint.
+
+    The feature matrix is only planned when its stage is missing: its plan is large, and
+    every modelling query starts from it.
+    """
     t = Tables(spark, root)
-    data = feature_matrix(spark, root)
     fp = input_fingerprint(spark, [t.annual_funda, t.sec_submissions, t.firm_links], {"stage": "features", "v": 1})
-    stage = scratch_path(spark, "stages", "model_features", fp)
-    if not path_exists(spark, f"{stage}/_SUCCESS"):
-        data.write.mode("overwrite").parquet(stage)
-    data = spark.read.parquet(stage)
+    data = stored_stage(spark, "model_features", fp, lambda: feature_matrix(spark, root))
     folds = walk_forward_folds(data)
     return data, folds, fp
 
 
-def linear_attribution(model, rows: DataFrame, features: list[str], background: DataFrame) -> DataFrame:
-    """Per row and feature, attribution in probability units for a logistic model.
+def linear_attribution(models: dict, rows: DataFrame, features: list[str]) -> DataFrame:
+    """Per fold, test row and feature, attribution in probability units for logistic fold models.
 
     In log-odds a linear model's Shapley values against a background are exact:
-    w_j (x_j - mean_j). They are rescaled by (p(x) - p(mean)) / (sum of log-odds
-    contributions), so they add up to the change in probability from the background.
+    w_j (x_j - mean_j), the mean taken over the fold's training rows. They are rescaled
+    by (p(x) - p(mean)) / (sum of log-odds contributions), so they add up to the change
+    in probability from the background. ``rows`` holds (fold, role, ...) rows of every
+    fold; the per-fold weights and means form one row per fold, joined by broadcast.
     """
-    lr = model.stages[-1]
-    weights = lr.coefficients.toArray().tolist()
-    means = background.agg(*[F.avg(c).alias(c) for c in features]).first().asDict()
-    contrib = {c: F.lit(float(w)) * (F.col(c) - F.lit(float(means[c] or 0.0))) for c, w in zip(features, weights)}
-    total = sum(contrib.values(), F.lit(0.0))
-    base_logit = float(lr.intercept) + sum(float(w) * float(means[c] or 0.0) for c, w in zip(features, weights))
-    p = 1 / (1 + F.exp(-(total + F.lit(base_logit))))
-    p0 = 1 / (1 + F.exp(F.lit(-base_logit)))
-    scale = F.when(F.abs(total) < 1e-12, F.lit(0.0)).otherwise((p - p0) / total)
-    items = F.array(*[F.struct(F.lit(c).alias("feature"), (contrib[c] * scale).alias("shap")) for c in features])
-    return rows.select("gvkey", "fyear", "label", F.explode(items).alias("s")).select(
-        "gvkey", "fyear", "label", "s.feature", "s.shap")
+    spark = rows.sparkSession
+    coef = spark.createDataFrame(
+        [(int(f), [float(w) for w in m.stages[-1].coefficients.toArray()], float(m.stages[-1].intercept))
+         for f, m in models.items()], "fold int, w array<double>, b double")
+    means = rows.where(F.col("role") == "train").groupBy("fold").agg(
+        F.array(*[F.coalesce(F.avg(F.col(c).cast("double")), F.lit(0.0)) for c in features]).alias("mu"))
+    per_fold = coef.join(means, "fold")
+    x = F.array(*[F.col(c).cast("double") for c in features])
+    test = rows.where(F.col("role") == "test").select(
+        F.col("fold").cast("int").alias("fold"), "gvkey", "fyear", "label", x.alias("x"))
+    t = test.join(F.broadcast(per_fold), "fold")
+    t = t.withColumn("c", F.expr("zip_with(w, zip_with(x, mu, (a, m) -> a - m), (wj, d) -> wj * d)"))
+    t = t.withColumns({"tot": F.expr("aggregate(c, 0D, (acc, v) -> acc + v)"),
+                       "base": F.expr("b + aggregate(zip_with(w, mu, (wj, m) -> wj * m), 0D, (acc, v) -> acc + v)")})
+    p = 1 / (1 + F.exp(-(F.col("tot") + F.col("base"))))
+    p0 = 1 / (1 + F.exp(-F.col("base")))
+    t = t.withColumn("scale", F.when(F.abs(F.col("tot")) < 1e-12, F.lit(0.0)).otherwise((p - p0) / F.col("tot")))
+    names = F.array(*[F.lit(c) for c in features])
+    t = t.select("fold", "gvkey", "fyear", "label", "scale",
+                 F.explode(F.arrays_zip(names.alias("feature"), F.col("c").alias("v"))).alias("e"))
+    return t.select("fold", "gvkey", "fyear", "label", F.col("e.feature").alias("feature"),
+                    (F.col("e.v") * F.col("scale")).alias("shap"))
 
 
 # ----------------------------------------------------------------------------------------
@@ -163,12 +195,12 @@ def linear_attribution(model, rows: DataFrame, features: list[str], background:
 
 def distance_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Per ordered feature pair, the mean over periods of the bias-corrected distance correlation."""
-    return dcor_table(sample_amounts(Tables(spark, root)).select("period", "row_id", "feature", "value"))
+    return dcor_table(stored_sample_amounts(spark, root).select("period", "row_id", "feature", "value"))
 
 
 def mutual_information(spark: SparkSession, root: str) -> DataFrame:
     """Per feature, the nearest-neighbour estimate (k = 3) of its mutual information with the rise label."""
-    return mi_table(sample_amounts(Tables(spark, root)).select("row_id", "feature", "value", "label"), k=3)
+    return mi_table(stored_sample_amounts(spark, root).select("row_id", "feature", "value", "label"), k=3)
 
 
 def walk_forward_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -209,14 +241,7 @@ def shapley_explain(spark: SparkSession, root: str) -> DataFrame:
     features = feature_columns(data)
     _, models = fold_predictions(data, folds)
     rows = data.join(F.broadcast(folds.select("fold", "role", "period")), "period")
-    out = None
-    for f, model in models.items():
-        fold_rows = rows.where(F.col("fold") == f)
-        part = linear_attribution(model, fold_rows.where(F.col("role") == "test"), features,
-                                  fold_rows.where(F.col("role") == "train"))
-        part = part.withColumn("fold", F.lit(f).cast("int"))
-        out = part if out is None else out.unionByName(part)
-    return out.select("fold", "gvkey", "fyear", "label", "feature", "shap")
+    return linear_attribution(models, rows, features)
 
 
 def importance_table(shap: DataFrame, top: int = 5) -> DataFrame:
