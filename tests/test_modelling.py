@@ -33,3 +33,25 @@ def test_attribution_adds_up_to_probability_change(spark, small):
     assert shap.count() > 0
     imp = modelling.importance_table(shap).where("fold = -1 AND top").collect()
     assert all(r.rank <= 5 for r in imp)
+
+
+def test_attributions_sum_to_model_probability_minus_background(spark, small):
+    import numpy as np
+
+    data, folds, _ = modelling.modelling_inputs(spark, small)
+    features = modelling.feature_columns(data)
+    preds, models = modelling.fold_predictions(data, folds)
+    rows = data.join(F.broadcast(folds.select("fold", "role", "period")), "period")
+    shap = modelling.linear_attribution(models, rows, features)
+    sums = {(r.fold, r.gvkey, r.fyear): r.s for r in
+            shap.groupBy("fold", "gvkey", "fyear").agg(F.sum("shap").alias("s")).collect()}
+    scores = {(r.fold, r.gvkey, r.fyear): r.score for r in preds.where("role = 'test'").collect()}
+    assert sums and set(sums) == set(scores)
+    train = rows.where("role = 'train'").select("fold", *features).toPandas()
+    for f, model in models.items():
+        lr = model.stages[-1]
+        mu = train[train.fold == f][features].astype(float).mean().fillna(0.0).to_numpy()
+        p0 = 1 / (1 + np.exp(-(lr.intercept + float(np.dot(lr.coefficients.toArray(), mu)))))
+        for key, s in sums.items():
+            if key[0] == f:
+                assert abs(scores[key] - p0 - s) < 1e-6, key
