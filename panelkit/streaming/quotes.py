@@ -43,7 +43,9 @@ def _append_new_quotes(batch: DataFrame, table: str) -> None:
         dates = fresh.select("quote_date").distinct()
         known = stored.join(dates, "quote_date", "left_semi").select("quote_id")
         fresh = fresh.join(known, "quote_id", "left_anti")
-    fresh.write.mode("append").partitionBy("quote_date").parquet(table)
+    # One writer per quote date: each batch adds one file per date it touches, not one
+    # per task and date, so the stored table's file count stays proportional to days.
+    fresh.repartition("quote_date").write.mode("append").partitionBy("quote_date").parquet(table)
 
 
 def run_quote_dedupe(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
@@ -67,7 +69,7 @@ def run_daily_spreads(spark: SparkSession, landing: str, schema: StructType, quo
         stored = batch.sparkSession.read.parquet(quotes_table)
         day_rows = stored.join(touched, "quote_date", "left_semi")
         stats = daily_medians(day_rows)
-        (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (stats.repartition("quote_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("quote_date").parquet(stats_table))
 
     query = (quote_stream(spark, landing, schema, files_per_batch).writeStream
