@@ -19,13 +19,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.dependence import distance_correlation as dcor_table
 from panelkit.operators.dependence import mutual_information as mi_table
 from panelkit.operators.features import zero_fill
-from panelkit.plans.features import feature_matrix
+from panelkit.plans.features import dictionary_descriptions, feature_matrix
 from panelkit.plans.fundamentals import enriched_panel, model_sample_rows
 from panelkit.plans.validation import exact_auc, metrics_at, walk_forward_folds
 from panelkit.session import scratch_path
@@ -184,9 +184,10 @@ def linear_attribution(models: dict, rows: DataFrame, features: list[str]) -> Da
     t = t.withColumn("scale", F.when(F.abs(F.col("tot")) < 1e-12, F.lit(0.0)).otherwise((p - p0) / F.col("tot")))
     names = F.array(*[F.lit(c) for c in features])
     t = t.select("fold", "gvkey", "fyear", "label", "scale",
-                 F.explode(F.arrays_zip(names.alias("feature"), F.col("c").alias("v"))).alias("e"))
+                 F.explode(F.arrays_zip(names.alias("feature"), F.col("c").alias("v"), F.col("x").alias("value")))
+                 .alias("e"))
     return t.select("fold", "gvkey", "fyear", "label", F.col("e.feature").alias("feature"),
-                    (F.col("e.v") * F.col("scale")).alias("shap"))
+                    F.col("e.value").alias("value"), (F.col("e.v") * F.col("scale")).alias("shap"))
 
 
 # ----------------------------------------------------------------------------------------
@@ -250,7 +251,6 @@ def importance_table(shap: DataFrame, top: int = 5) -> DataFrame:
     overall = shap.groupBy("label", "feature").agg(F.avg(F.abs("shap")).alias("importance")).withColumn(
         "fold", F.lit(-1))
     both = per.unionByName(overall)
-    from pyspark.sql import Window
     w = Window.partitionBy("fold", "label").orderBy(F.col("importance").desc(), "feature")
     both = both.withColumn("rank", F.row_number().over(w))
     return both.withColumn("top", F.col("rank") <= top).select("fold", "label", "feature", "importance", "rank",
@@ -262,6 +262,57 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return importance_table(shapley_explain(spark, root))
 
 
+def representatives(groups: DataFrame, mi: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
+    """Each group's members ranked by mutual information, the first flagged as representative.
+
+    ``groups`` is (feature, cluster) and ``mi`` is (feature, mi); both have one row per
+    feature. Ties in information go to the smaller feature name. Descriptions come from
+    the variable dictionary by lower-cased name; a derived column (``at_pc``) takes its
+    base amount's description.
+    """
+    w = Window.partitionBy("cluster").orderBy(F.col("mi").desc(), "feature")
+    out = groups.join(mi, "feature", "left").fillna(0.0, ["mi"]).withColumn("rank", F.row_number().over(w))
+    out = out.withColumn("representative", F.col("rank") == 1)
+    if dictionary is not None:
+        desc = dictionary_descriptions(dictionary)
+        out = out.join(F.broadcast(desc), F.lower(F.split("feature", "_")[0]) == F.col("_key"), "left").drop("_key")
+    else:
+        out = out.withColumn("description", F.lit(None).cast("string"))
+    return out.select("cluster", "feature", "mi", "rank", "representative", "description")
+
+
+def attribution_spread(shap: DataFrame, buckets: int = 10) -> DataFrame:
+    """Per feature and value bucket, how the feature's attributions are spread.
+
+    Bucket bounds are approximate per-feature quantiles of the value (one distributed
+    aggregate; the bounds table has ``buckets`` rows per feature and is broadcast). Each
+    (feature, bucket) then gets row count, value range, mean attribution and the 10th,
+    50th and 90th percentiles of attribution, all as distributed aggregates.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = shap.groupBy("feature").agg(F.percentile_approx("value", probs, 10000).alias("_b"))
+    rows = shap.join(F.broadcast(bounds), "feature")
+    bucket = F.expr("size(filter(_b, q -> q < value))")
+    rows = rows.withColumn("bucket", bucket.cast("int"))
+    return rows.groupBy("feature", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("value_min"), F.max("value").alias("value_max"),
+        F.avg("shap").alias("shap_mean"),
+        F.percentile_approx("shap", [0.1, 0.5, 0.9], 10000).alias("_q")).select(
+        "feature", "bucket", "n", "value_min", "value_max", "shap_mean", F.col("_q")[0].alias("shap_p10"),
+        F.col("_q")[1].alias("shap_p50"), F.col("_q")[2].alias("shap_p90"))
+
+
+def group_representatives(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Feature groups with members ranked by information about the rise label, and descriptions."""
+    return representatives(feature_groups(spark, root, k), mutual_information(spark, root),
+                           Tables(spark, root).var_dictionary)
+
+
+def attribution_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature and value decile, the spread of its attributions over every fold's test rows."""
+    return attribution_spread(shapley_explain(spark, root))
+
+
 def direction_study(spark: SparkSession, root: str, n_trials: int = 3, k_groups: int = 3) -> DataFrame:
     """The whole study: tune on folds, keep each feature group's most informative member, refit, explain.
 
@@ -273,14 +324,8 @@ def direction_study(spark: SparkSession, root: str, n_trials: int = 3, k_groups:
     logged = search(data, folds, trials, scratch_path(spark, "trials", fp))
     best = logged.orderBy(F.col("score").desc(), "key").first()
     params = json.loads(best.params) if best else {}
-    mi = {r.feature: r.mi for r in mutual_information(spark, root).collect()}
-    groups = feature_groups(spark, root, k_groups).collect()
-    keep_amounts = {}
-    for g in groups:
-        if g.feature not in keep_amounts.get(g.cluster, ("", -1.0)) and mi.get(g.feature, 0.0) > keep_amounts.get(
-                g.cluster, ("", -1.0))[1]:
-            keep_amounts[g.cluster] = (g.feature, mi.get(g.feature, 0.0))
-    chosen_amounts = {f for f, _ in keep_amounts.values()}
+    reps = representatives(feature_groups(spark, root, k_groups), mutual_information(spark, root))
+    chosen_amounts = {r.feature for r in reps.where("representative").select("feature").collect()}
     features = [c for c in feature_columns(data) if c.split("_")[0] in chosen_amounts] or feature_columns(data)
     preds, _ = fold_predictions(data, folds, params, features)
     metrics = metrics_at(preds, F.lit(0.5))

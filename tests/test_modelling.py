@@ -55,3 +55,46 @@ def test_attributions_sum_to_model_probability_minus_background(spark, small):
         for key, s in sums.items():
             if key[0] == f:
                 assert abs(scores[key] - p0 - s) < 1e-6, key
+
+
+def test_representatives_rank_by_information_with_ties_and_missing(spark):
+    groups = spark.createDataFrame([("at_pc", 0), ("revt", 0), ("ni", 1), ("epspx", 1), ("lt", 2)],
+                                   "feature string, cluster int")
+    # "lt" has no information row; "ni" and "epspx" tie.
+    mi = spark.createDataFrame([("at_pc", 0.2), ("revt", 0.05), ("ni", 0.1), ("epspx", 0.1)], "feature string, mi double")
+    dictionary = spark.createDataFrame([("AT", "", "Assets - Total"), ("ni", "", "Net Income")],
+                                       "variable_name string, vtype string, description string")
+    got = {r.feature: r for r in modelling.representatives(groups, mi, dictionary).collect()}
+    assert {f for f, r in got.items() if r.representative} == {"at_pc", "epspx", "lt"}
+    assert got["revt"].rank == 2 and got["ni"].rank == 2 and got["lt"].mi == 0.0
+    assert got["at_pc"].description == "Assets - Total" and got["ni"].description == "Net Income"
+    assert got["revt"].description is None
+
+
+def test_attribution_spread_matches_brute_force(spark):
+    import bisect
+
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for feature, n in (("a", 57), ("b", 8), ("c", 1)):
+        values = rng.normal(size=n).round(1)  # rounding leaves repeated values
+        for i, v in enumerate(values):
+            rows.append((0, f"g{i}", 2000, 1, feature, float(v), float(rng.normal())))
+    shap = spark.createDataFrame(rows, "fold int, gvkey string, fyear int, label int, feature string, value double, "
+                                       "shap double")
+    got = modelling.attribution_spread(shap, buckets=4).collect()
+    bounds = {r.feature: r._b for r in shap.groupBy("feature").agg(
+        F.percentile_approx("value", [0.25, 0.5, 0.75], 10000).alias("_b")).collect()}
+    want = {}
+    for _, _, _, _, feature, v, s in rows:
+        b = bisect.bisect_left(bounds[feature], v)
+        want.setdefault((feature, b), []).append((v, s))
+    assert {(r.feature, r.bucket) for r in got} == set(want)
+    for r in got:
+        vs = want[(r.feature, r.bucket)]
+        assert r.n == len(vs)
+        assert r.value_min == min(v for v, _ in vs) and r.value_max == max(v for v, _ in vs)
+        assert abs(r.shap_mean - float(np.mean([s for _, s in vs]))) < 1e-9
+        assert r.shap_p10 <= r.shap_p50 <= r.shap_p90
