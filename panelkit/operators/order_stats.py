@@ -44,8 +44,12 @@ def ranked(long: DataFrame, group: str, value: str, partitions: int | None = Non
 
 
 def values_at_ranks(ranked_df: DataFrame, group: str, value: str, targets: DataFrame) -> DataFrame:
-    """Joins wanted ``(group, _rank)`` pairs (with any extra columns) to their values."""
-    return ranked_df.select(group, "_rank", value).join(F.broadcast(targets), [group, "_rank"])
+    """Joins wanted ``(group, _rank)`` pairs (with any extra columns) to their values.
+
+    The wanted pairs grow with the number of groups, so the join is left to the planner:
+    adaptive execution broadcasts them only when their measured size is small.
+    """
+    return ranked_df.select(group, "_rank", value).join(targets, [group, "_rank"])
 
 
 def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[float],
@@ -76,6 +80,17 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
     return per_q.groupBy(group).pivot("q", list(names)).agg(F.first("_v"))
 
 
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+    """Per combination of ``keys``, the median of non-NULL ``value``, interpolated between the middle two.
+
+    Built on :func:`ranked`, so a group holding a large share of all rows is spread over
+    many tasks instead of being buffered in one. NULL key fields form their own group.
+    """
+    long = df.select(F.struct(*keys).alias("_key"), value)
+    q = exact_quantiles(long, "_key", value, [0.5], [out])
+    return q.select(*[F.col("_key")[k].alias(k) for k in keys], out)
+
+
 def exact_rank_values(long: DataFrame, group: str, value: str, rank_cols: dict[str, object]) -> DataFrame:
     """Per group, the values at ranks given as expressions of ``_n`` (the group's count).
 

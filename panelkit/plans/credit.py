@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.similarity import normalize_name, similarity
 from panelkit.operators.clean import key_overlap
+from panelkit.operators.order_stats import exact_medians
 from panelkit.plans.fundamentals import FIRM_YEAR_PANEL_CTE, firm_year_panel
 from panelkit.sources.tables import Tables
 
@@ -65,7 +66,7 @@ def spread_outliers(quotes: DataFrame, factor: float = 10.0) -> DataFrame:
     """Quotes whose spread exceeds ``factor`` times the median of their (day, ticker, tier, currency) group."""
     rows = quotes.where(F.col("ticker").isNotNull() & F.col("spread_5y").isNotNull())
     group = ["quote_date", "ticker", "tier", "ccy"]
-    medians = rows.groupBy(*group).agg(F.percentile("spread_5y", 0.5).alias("median"))
+    medians = exact_medians(rows, group, "spread_5y")
     out = rows.join(medians, group).where(F.col("spread_5y") > factor * F.col("median"))
     return out.select("quote_id", "spread_5y", "median", (F.col("spread_5y") / F.col("median")).alias("ratio"))
 
@@ -73,9 +74,13 @@ def spread_outliers(quotes: DataFrame, factor: float = 10.0) -> DataFrame:
 def daily_medians(quotes: DataFrame) -> DataFrame:
     """Per (day, ticker, tier, currency, clause): quotes with a spread, exact median spread, distinct dealers."""
     rows = quotes.where(F.col("ticker").isNotNull() & F.col("spread_5y").isNotNull())
-    return rows.groupBy("quote_date", "ticker", "tier", "ccy", "doc_clause").agg(
-        F.count(F.lit(1)).alias("n_quotes"), F.percentile("spread_5y", 0.5).alias("spread_median"),
-        F.countDistinct("contributor").alias("n_dealers"))
+    group = ["quote_date", "ticker", "tier", "ccy", "doc_clause"]
+    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n_quotes"),
+                                      F.countDistinct("contributor").alias("n_dealers"))
+    medians = exact_medians(rows, group, "spread_5y", "spread_median")
+    # doc_clause can be NULL, so the keys are matched NULL-safely.
+    cond = [counts[k].eqNullSafe(medians[k]) for k in group]
+    return counts.join(medians, cond).select(*[counts[k] for k in group], "n_quotes", "spread_median", "n_dealers")
 
 
 def _grams(name: str, n: int) -> F.Column:
