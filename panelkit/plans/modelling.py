@@ -29,7 +29,7 @@ from panelkit.plans.features import dictionary_descriptions, feature_matrix
 from panelkit.plans.fundamentals import enriched_panel, model_sample_rows
 from panelkit.plans.validation import exact_auc, metrics_at, walk_forward_folds
 from panelkit.session import scratch_path
-from panelkit.sources.stages import input_fingerprint, path_exists, stored_stage
+from panelkit.sources.stages import finished_subfolders, input_fingerprint, stored_stage
 from panelkit.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,8 @@ DEPENDENCE_FEATURES = ("revt", "ni", "at", "epspx")
 KEYS = ("gvkey", "fyear", "period", "label")
 # Fold models fitted at once; each fit is its own Spark job sharing the cluster.
 FIT_PARALLELISM = 8
+# Search trials run at once; each also fits its folds concurrently.
+TRIAL_PARALLELISM = 3
 
 
 def sample_amounts(t: Tables, cols=DEPENDENCE_FEATURES) -> DataFrame:
@@ -113,33 +115,47 @@ def random_trials(n: int, seed: int = 7) -> list[dict]:
 
 
 def read_trial_log(spark: SparkSession, path: str) -> DataFrame:
-    """One row per parameter set (the first finished run of it)."""
-    if not path_exists(spark, path):
+    """One row per parameter set (the first finished run of it).
+
+    Each finished trial is its own folder below ``path``; folders without a commit
+    marker (a trial stopped while writing) are ignored.
+    """
+    folders = finished_subfolders(spark, path)
+    if not folders:
         return spark.createDataFrame([], "key string, params string, score double, finished_at timestamp")
-    log_rows = spark.read.parquet(path)
+    log_rows = spark.read.parquet(*folders)
     return log_rows.groupBy("key").agg(F.min_by(F.struct("params", "score", "finished_at"), "finished_at").alias("r")
                                        ).select("key", "r.params", "r.score", "r.finished_at")
 
 
-def search(data: DataFrame, folds: DataFrame, trials: list[dict], log_path: str) -> DataFrame:
+def search(data: DataFrame, folds: DataFrame, trials: list[dict], log_path: str,
+           parallelism: int = TRIAL_PARALLELISM) -> DataFrame:
     """Runs the trials not yet in the trial log; each scores the mean validation AUC over folds.
 
-    A finished trial is appended to the log at once, so a stopped search loses at most
-    the trial in progress and a rerun skips every logged parameter set.
+    Trials run concurrently. A finished trial writes its log row at once to a folder of
+    its own (named by its parameter key), so concurrent trials never share a commit, a
+    stopped search loses at most the trials in progress, and a rerun skips every logged
+    parameter set.
     """
     spark = data.sparkSession
     done = {r.key for r in read_trial_log(spark, log_path).select("key").collect()}
+    pending = {}
     for params in trials:
         key = param_key(params)
-        if key in done:
-            continue
+        if key not in done:
+            pending.setdefault(key, params)
+
+    def run_trial(item):
+        key, params = item
         preds, _ = fold_predictions(data, folds, params)
-        auc = exact_auc(preds.where(F.col("role") == "valid"))
-        score = auc.agg(F.avg("auc")).first()[0]
+        score = exact_auc(preds.where(F.col("role") == "valid")).agg(F.avg("auc")).first()[0]
         row = spark.createDataFrame([(key, json.dumps(params, sort_keys=True), score)],
                                     "key string, params string, score double")
-        row.withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(log_path)
-        done.add(key)
+        row.withColumn("finished_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{log_path}/{key}")
+
+    if pending:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pending)))) as pool:
+            list(pool.map(run_trial, pending.items()))
     return read_trial_log(spark, log_path)
 
 

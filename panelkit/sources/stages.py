@@ -30,6 +30,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Subfolders of ``path`` whose write finished (they hold Spark's ``_SUCCESS`` marker)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    return sorted(st.getPath().toString() for st in fs.listStatus(hpath)
+                  if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+
+
 def file_signature(spark: SparkSession, path: str) -> tuple[str, int, int]:
     fs, hpath = _fs_and_path(spark, path)
     status = fs.getFileStatus(hpath)
