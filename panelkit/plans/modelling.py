@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.dependence import distance_correlation as dcor_table
 from panelkit.operators.dependence import mutual_information as mi_table
+from panelkit.operators.clustering import ward_clusters
 from panelkit.operators.features import zero_fill
 from panelkit.plans.features import dictionary_descriptions, feature_matrix
 from panelkit.plans.fundamentals import enriched_panel, model_sample_rows
@@ -247,7 +248,6 @@ def trial_log_resume(spark: SparkSession, root: str, n_trials: int = 3) -> DataF
 
 def feature_groups(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Features grouped into at most k clusters by Ward linkage over rows of the distance-correlation matrix."""
-    from panelkit.operators.clustering import ward_clusters
     dcor = distance_correlation(spark, root)
     return ward_clusters(dcor, k)
 
@@ -329,6 +329,52 @@ def attribution_distribution(spark: SparkSession, root: str) -> DataFrame:
     return attribution_spread(shapley_explain(spark, root))
 
 
+def mean_valid_auc(data: DataFrame, folds: DataFrame, params: dict, features: list[str]) -> float:
+    """Mean over folds of the validation AUC of models fitted on ``features``."""
+    preds, _ = fold_predictions(data, folds, params, features)
+    return exact_auc(preds.where(F.col("role") == "valid")).agg(F.avg("auc")).first()[0]
+
+
+def group_count_comparison(spark: SparkSession, root: str, k_min: int = 1, k_max: int | None = None,
+                           n_trials: int = 3) -> DataFrame:
+    """For each group count k, the validation score of a model on each group's representative.
+
+    The tuned parameters come from the search's trial log. For every k in ``k_min`` ..
+    ``k_max`` (default: the number of grouped features) the features are grouped by Ward
+    linkage, each group keeps its most informative member, and the walk-forward models
+    are refitted on the lag, change and scaled columns derived from those members. Rows:
+    the all-features baseline first (rank 0), then the counts ranked by gain over it.
+    """
+    data, folds, fp = modelling_inputs(spark, root)
+    logged = search(data, folds, random_trials(n_trials), scratch_path(spark, "trials", fp))
+    best = logged.orderBy(F.col("score").desc(), "key").first()
+    params = json.loads(best.params) if best else {}
+    dcor = distance_correlation(spark, root)
+    mi = mutual_information(spark, root)
+    all_features = feature_columns(data)
+    n_grouped = dcor.select("feature_a").distinct().count()
+    ks = list(range(max(1, k_min), (k_max or n_grouped) + 1))
+
+    def subset(k: int) -> list[str]:
+        reps = representatives(ward_clusters(dcor, k), mi).where("representative").select("feature").collect()
+        chosen = {r.feature for r in reps}
+        return [c for c in all_features if c.split("_")[0] in chosen]
+
+    subsets = [("all", None, all_features)] + [(f"k={k}", k, subset(k)) for k in ks]
+    with ThreadPoolExecutor(max_workers=max(1, min(TRIAL_PARALLELISM, len(subsets)))) as pool:
+        scores = list(pool.map(lambda item: mean_valid_auc(data, folds, params, item[2]) if item[2] else None,
+                               subsets))
+    baseline = scores[0]
+    rows = [(label, k, len(feats), ",".join(feats), score,
+             None if score is None or baseline is None else float(score - baseline))
+            for (label, k, feats), score in zip(subsets, scores)]
+    out = spark.createDataFrame(rows, "label string, k int, n_features int, features string, mean_valid_auc double, "
+                                      "gain double")
+    w = Window.orderBy(F.col("gain").desc_nulls_last(), "k")
+    ranked_counts = out.where(F.col("k").isNotNull()).withColumn("rank", F.row_number().over(w))
+    return out.where(F.col("k").isNull()).withColumn("rank", F.lit(0)).unionByName(ranked_counts)
+
+
 def direction_study(spark: SparkSession, root: str, n_trials: int = 3, k_groups: int = 3) -> DataFrame:
     """The whole study: tune on folds, keep each feature group's most informative member, refit, explain.
 

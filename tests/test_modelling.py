@@ -98,3 +98,16 @@ def test_attribution_spread_matches_brute_force(spark):
         assert r.value_min == min(v for v, _ in vs) and r.value_max == max(v for v, _ in vs)
         assert abs(r.shap_mean - float(np.mean([s for _, s in vs]))) < 1e-9
         assert r.shap_p10 <= r.shap_p50 <= r.shap_p90
+
+
+def test_group_count_comparison_ranks_counts_by_gain(spark, small):
+    rows = modelling.group_count_comparison(spark, small, n_trials=2).collect()
+    assert rows[0].label == "all" and rows[0].rank == 0 and rows[0].gain == 0.0
+    counts = sorted(rows[1:], key=lambda r: r.rank)
+    assert [r.rank for r in counts] == list(range(1, len(counts) + 1))
+    assert [r.k for r in sorted(counts, key=lambda r: r.k)] == list(range(1, len(counts) + 1))
+    gains = [r.gain for r in counts]
+    assert gains == sorted(gains, reverse=True)
+    for r in counts:
+        assert 0 < r.n_features <= rows[0].n_features
+        assert abs(r.gain - (r.mean_valid_auc - rows[0].mean_valid_auc)) < 1e-12
