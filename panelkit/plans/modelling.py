@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -68,13 +68,43 @@ def feature_columns(data: DataFrame) -> list[str]:
     return [c for c in data.columns if c not in (*KEYS, "eps_next_change")]
 
 
+def balanced_weights(train: DataFrame) -> DataFrame:
+    """Training rows with ``weight`` = n / (2 n_label), so both classes weigh the same in total.
+
+    The per-label counts are one row per class and are joined by broadcast.
+    """
+    counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("_nl"))
+    total = F.sum("_nl").over(Window.partitionBy())
+    counts = counts.withColumn("weight", total / (2.0 * F.col("_nl"))).drop("_nl")
+    return train.join(F.broadcast(counts), "label")
+
+
 def fit_fold(train: DataFrame, features: list[str], params: dict) -> object:
-    """A logistic-regression pipeline fitted on one fold's training rows."""
+    """A classifier pipeline fitted on one fold's training rows.
+
+    ``params["learner"]`` picks the model: ``logistic`` (default; elastic-net logistic
+    regression), ``forest`` (random forest without bootstrap, class-balanced weights) or
+    ``boosting`` (gradient-boosted trees on log loss).
+    """
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=int(params.get("maxIter", 20)),
-                            regParam=float(params.get("regParam", 0.01)),
-                            elasticNetParam=float(params.get("elasticNetParam", 0.0)), standardization=True)
-    return Pipeline(stages=[assembler, lr]).fit(train.withColumn("label", F.col("label").cast("double")))
+    learner = params.get("learner", "logistic")
+    train = train.withColumn("label", F.col("label").cast("double"))
+    if learner == "forest":
+        model = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
+                                       numTrees=int(params.get("numTrees", 50)), maxDepth=int(params.get("maxDepth", 5)),
+                                       minInstancesPerNode=int(params.get("minInstancesPerNode", 1)),
+                                       featureSubsetStrategy=str(params.get("featureSubsetStrategy", "sqrt")),
+                                       bootstrap=False, seed=7)
+        train = balanced_weights(train)
+    elif learner == "boosting":
+        model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=int(params.get("maxIter", 50)),
+                              maxDepth=int(params.get("maxDepth", 3)), stepSize=float(params.get("stepSize", 0.1)),
+                              subsamplingRate=float(params.get("subsamplingRate", 0.8)), seed=7)
+    else:
+        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=int(params.get("maxIter", 20)),
+                                   regParam=float(params.get("regParam", 0.01)),
+                                   elasticNetParam=float(params.get("elasticNetParam", 0.0)), standardization=True)
+    return Pipeline(stages=[assembler, model]).fit(train)
 
 
 def fold_predictions(data: DataFrame, folds: DataFrame, params: dict | None = None,
@@ -375,6 +405,25 @@ def group_count_comparison(spark: SparkSession, root: str, k_min: int = 1, k_max
     return out.where(F.col("k").isNull()).withColumn("rank", F.lit(0)).unionByName(ranked_counts)
 
 
+LEARNERS = ("logistic", "forest", "boosting")
+
+
+def learner_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Mean validation and test AUC over walk-forward folds for each learner at its default settings."""
+    data, folds, _ = modelling_inputs(spark, root)
+
+    def score(learner: str):
+        preds, _ = fold_predictions(data, folds, {"learner": learner})
+        auc = exact_auc(preds.where(F.col("role").isin("valid", "test")))
+        return auc.groupBy("role").agg(F.avg("auc").alias("auc")).withColumn("learner", F.lit(learner))
+
+    with ThreadPoolExecutor(max_workers=len(LEARNERS)) as pool:
+        parts = list(pool.map(score, LEARNERS))
+    both = reduce(DataFrame.unionByName, parts)
+    return both.groupBy("learner").pivot("role", ["valid", "test"]).agg(F.first("auc")).select(
+        "learner", F.col("valid").alias("mean_valid_auc"), F.col("test").alias("mean_test_auc"))
+
+
 def direction_study(spark: SparkSession, root: str, n_trials: int = 3, k_groups: int = 3) -> DataFrame:
     """The whole study: tune on folds, keep each feature group's most informative member, refit, explain.
 

@@ -111,3 +111,17 @@ def test_group_count_comparison_ranks_counts_by_gain(spark, small):
     for r in counts:
         assert 0 < r.n_features <= rows[0].n_features
         assert abs(r.gain - (r.mean_valid_auc - rows[0].mean_valid_auc)) < 1e-12
+
+
+def test_balanced_weights_give_each_class_half_the_total(spark):
+    train = spark.createDataFrame([(1.0,), (0.0,), (0.0,), (0.0,), (1.0,), (0.0,), (0.0,)], "label double")
+    got = modelling.balanced_weights(train).groupBy("label").agg(F.sum("weight").alias("w")).collect()
+    assert {r.label: round(r.w, 12) for r in got} == {0.0: 3.5, 1.0: 3.5}
+
+
+def test_learner_comparison_scores_every_learner(spark, small):
+    rows = modelling.learner_comparison(spark, small).collect()
+    assert sorted(r.learner for r in rows) == sorted(modelling.LEARNERS)
+    for r in rows:
+        for v in (r.mean_valid_auc, r.mean_test_auc):
+            assert v is None or 0.0 <= v <= 1.0
