@@ -348,6 +348,36 @@ def attribution_spread(shap: DataFrame, buckets: int = 10) -> DataFrame:
         F.col("_q")[1].alias("shap_p50"), F.col("_q")[2].alias("shap_p90"))
 
 
+def attribution_pairs(shap: DataFrame, top: int = 5, tail: float = 0.01) -> DataFrame:
+    """For the ``top`` features by mean |attribution|: per row and ordered pair (a, b), a != b,
+    a's attribution next to the values of a and b, each clipped to its fold's tail quantiles.
+
+    Only the top features are paired, so each row yields top x (top - 1) rows. Clip
+    bounds are approximate per-(fold, feature) quantiles, a table of folds x top rows.
+    """
+    w = Window.orderBy(F.col("imp").desc(), "feature")
+    tops = shap.groupBy("feature").agg(F.avg(F.abs("shap")).alias("imp")).withColumn("_r", F.row_number().over(w))
+    names = [r.feature for r in tops.where(F.col("_r") <= top).select("feature").collect()]
+    rows = shap.where(F.col("feature").isin(names))
+    qs = rows.groupBy("fold", "feature").agg(
+        F.percentile_approx("value", [tail, 1 - tail], 10000).alias("_vb"),
+        F.percentile_approx("shap", [tail, 1 - tail], 10000).alias("_sb"))
+    rows = rows.join(F.broadcast(qs), ["fold", "feature"]).select(
+        "fold", "gvkey", "fyear", "feature",
+        F.least(F.greatest("value", F.col("_vb")[0]), F.col("_vb")[1]).alias("value"),
+        F.least(F.greatest("shap", F.col("_sb")[0]), F.col("_sb")[1]).alias("shap"))
+    left = rows.select("fold", "gvkey", "fyear", F.col("feature").alias("feature_a"), F.col("shap").alias("shap_a"),
+                       F.col("value").alias("value_a"))
+    right = rows.select("fold", "gvkey", "fyear", F.col("feature").alias("feature_b"), F.col("value").alias("value_b"))
+    pairs = left.join(right, ["fold", "gvkey", "fyear"]).where(F.col("feature_a") != F.col("feature_b"))
+    return pairs.select("fold", "gvkey", "fyear", "feature_a", "feature_b", "shap_a", "value_a", "value_b")
+
+
+def attribution_dependence(spark: SparkSession, root: str) -> DataFrame:
+    """For the five most important features, each one's attribution against its own and each other's values."""
+    return attribution_pairs(shapley_explain(spark, root))
+
+
 def group_representatives(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Feature groups with members ranked by information about the rise label, and descriptions."""
     return representatives(feature_groups(spark, root, k), mutual_information(spark, root),

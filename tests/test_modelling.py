@@ -125,3 +125,30 @@ def test_learner_comparison_scores_every_learner(spark, small):
     for r in rows:
         for v in (r.mean_valid_auc, r.mean_test_auc):
             assert v is None or 0.0 <= v <= 1.0
+
+
+def test_attribution_pairs_cover_top_features_and_clip(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for fold in (0, 1):
+        for i in range(200):
+            for j, feature in enumerate(["f0", "f1", "f2", "f3", "f4", "f5", "f6"]):
+                # f6 has the smallest attributions, so it is left out of the top five.
+                scale = 0.01 if feature == "f6" else 1.0 + j
+                rows.append((fold, f"g{i}", 2000, 1, feature, float(rng.normal()), float(scale * rng.normal())))
+    # One extra firm-year with an extreme value on f5 and an extreme attribution on f4,
+    # which clipping must pull in (a 1% tail of 201 values holds at least one row);
+    # f0 (scale 1) and f6 stay below the top five.
+    rows += [(0, "g0", 2001, 0, "f5", 1e9, 0.0), (0, "g0", 2001, 0, "f4", 0.0, 1e6)]
+    shap = spark.createDataFrame(rows, "fold int, gvkey string, fyear int, label int, feature string, value double, "
+                                       "shap double")
+    got = modelling.attribution_pairs(shap, top=5).collect()
+    assert {r.feature_a for r in got} == {r.feature_b for r in got} == {"f1", "f2", "f3", "f4", "f5"}
+    assert all(r.feature_a != r.feature_b for r in got)
+    full_rows = sum(1 for r in got if r.fyear == 2000)
+    assert full_rows == 2 * 200 * 5 * 4
+    assert sum(1 for r in got if r.fyear == 2001) == 2
+    assert max(r.value_a for r in got) < 1e9 and max(r.value_b for r in got) < 1e9
+    assert max(r.shap_a for r in got) < 1e6
