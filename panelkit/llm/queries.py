@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import sentencepiece_codec
+from panelkit.llm import language_id, sentencepiece_codec
 from panelkit.sources.tables import read_table
 
 
@@ -27,3 +27,18 @@ def token_digests(spark: SparkSession, root: str, model_path: str | None = None)
     return encoded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(sentencepiece_codec.decode(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; every fourth fold is held out from training."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    model = language_id.train(docs.where(~held_out), "text", "lang")
+    found = docs.select("doc_id", held_out.alias("held_out"),
+                        language_id.identify(F.col("text"), model, spans=False).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
