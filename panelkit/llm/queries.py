@@ -23,10 +23,11 @@ def token_digests(spark: SparkSession, root: str, model_path: str | None = None)
     model = sentencepiece_codec.read_model(
         model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    encoded = docs.select("doc_id", sentencepiece_codec.encode(F.col("text"), model).alias("ids"))
-    return encoded.select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(sentencepiece_codec.decode(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", sentencepiece_codec.round_trip(F.col("text"), model).alias("coded"))
+    ids = F.col("coded.ids")
+    return coded.select("doc_id", (F.length(ids) / 4).cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def _fold(folds: int) -> Column:

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 CHECK_EVERY = 16
 # Encoded chunks that a worker keeps for later texts; it starts afresh when there are more.
-KEPT_CHUNKS = 800_000
+KEPT_CHUNKS = 400_000
 # Characters of text worked on at once, and the longest chunk that advances with others.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
 SHORT = 24
 NEVER = np.iinfo(np.int32).max
 ODD = 0x9E3779B97F4A7C15
@@ -292,3 +292,15 @@ def decode(ids: Column, model: bytes) -> Column:
             yield pd.Series(codec(model).decode(batch.tolist()), dtype=object)
 
     return decoded(ids)
+
+
+def round_trip(text: Column, model: bytes) -> Column:
+    """Struct of a text's token ids and the text that they decode to, from one pass of one worker."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = codec(model).encode(batch.where(batch.notna(), None).tolist())
+            yield pd.DataFrame({"ids": ids, "decoded": codec(model).decode(ids)}, dtype=object)
+
+    return both(text)
