@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import language_id, sentencepiece_codec
+from panelkit.llm import language_id, sentencepiece_codec, simhash
 from panelkit.sources.tables import read_table
 
 
@@ -43,3 +43,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = docs.select("doc_id", held_out.alias("held_out"),
                         language_id.identify(F.col("text"), model, spans=False).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def simhash_components(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate class of every document: 3-word shingles, at most 3 differing bits a link."""
+    found = simhash.near_duplicates(read_table(spark, root, "documents"), shingle=3, distance=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        F.col("component").alias("component_id"))
