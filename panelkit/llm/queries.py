@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import language_id, sentencepiece_codec, simhash
+from panelkit.llm import language_id, sentencepiece_codec, simhash, suffix_dedup
 from panelkit.sources.tables import read_table
 
 
@@ -50,3 +50,12 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, root, "documents"), shingle=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that start in two places."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    cut = suffix_dedup.remove_repeats(docs, length=400).select("row.doc_id", "dedup.*")
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    return cut.select("doc_id", (F.length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
