@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import language_id, sentencepiece_codec, simhash, suffix_dedup
+from panelkit.llm import language_id, sentencepiece_codec, simhash, suffix_dedup, toxicity
 from panelkit.sources.tables import read_table
 
 
@@ -59,3 +59,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
     return cut.select("doc_id", (F.length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; every fifth fold is held out from training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.train(docs, docs.where(~held_out).join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
