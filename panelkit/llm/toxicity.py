@@ -4,8 +4,10 @@ The models predict each letter of a word from the three before it. Their counts
 apart; what both back off to are shared counts over the whole corpus: in how many different
 surroundings a letter sequence occurs. An expression that a class has hardly seen thus gets
 nearly the same likelihood from both, and says nothing. A document's evidence is the
-difference of its log likelihoods per word, and a logistic curve, fitted to labelled
-documents that the counts left out, turns it into a score.
+difference of its log likelihoods per word. Its subject or language may be commoner in one
+class, which moves all its words alike, so the evidence of its median word goes along. A
+logistic curve over both, fitted to labelled documents that the counts left out, gives the
+score.
 
 A text without letters (or null) has evidence 0, and so the score of a text that tells
 nothing. Texts with several labels count as toxic if one label says so.
@@ -36,19 +38,24 @@ class ToxicityModel:
     gram_evidence: np.ndarray
     contexts: np.ndarray  # sorted keys of their contexts, for letters never seen after them
     context_evidence: np.ndarray
-    slope: float = 1.0
-    offset: float = 0.0
+    curve: tuple[float, float, float] = (1.0, 0.0, 0.0)  # weights of mean and median, and an offset
 
     def evidence(self, words: Words) -> np.ndarray:
-        """Difference of log likelihoods per word, for each text of a slice."""
+        """Mean and median over the words of the difference of log likelihoods, for each text of a slice."""
+        found = np.zeros((words.n_texts, 2))
         if not len(words.keys):
-            return np.zeros(words.n_texts)
+            return found
         _, of, which = np.unique(words.keys, return_index=True, return_inverse=True)
         symbols, at, begins = spelled(words, of)
         value = lookup(self.contexts, self.context_evidence, keys_of(symbols, at, ORDER, 1))
         value = lookup(self.grams, self.gram_evidence, keys_of(symbols, at, ORDER, 0), value)
-        total = np.bincount(words.text, np.add.reduceat(value, begins)[which], words.n_texts)
-        return total / np.maximum(np.bincount(words.text, minlength=words.n_texts), 1)
+        value = np.add.reduceat(value, begins)[which]
+        n = np.bincount(words.text, minlength=words.n_texts)
+        has = n > 0
+        found[has, 0] = np.bincount(words.text, value, words.n_texts)[has] / n[has]
+        middle = (np.cumsum(n) - n + n // 2)[has]
+        found[has, 1] = value[np.lexsort((value, words.text))][middle]
+        return found
 
 
 def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: np.ndarray | float = 0.0) -> np.ndarray:
@@ -147,27 +154,30 @@ def compare(counts: pd.DataFrame, shared: pd.DataFrame) -> ToxicityModel:
     return ToxicityModel(gram_keys, np.asarray(evidence)[first], context_keys, np.asarray(unseen)[of])
 
 
-def logistic(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve, by Newton's method with a slight pull to zero."""
-    scale = evidence.std() or 1.0
-    x = np.stack([evidence / scale, np.ones(len(evidence))], axis=1)
-    beta = np.zeros(2)
-    for _ in range(50):
+def logistic(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
+    """Weights and offset of the logistic curve, by Newton's method with a slight pull to zero."""
+    scale = np.append(evidence.std(0), 1.0)
+    scale[scale == 0] = 1.0
+    x = np.column_stack([evidence, np.ones(len(evidence))]) / scale
+    beta = np.zeros(x.shape[1])
+    for _ in range(60):
         p = 1 / (1 + np.exp(-(x @ beta).clip(-30, 30)))
-        slope = x.T @ (weight * (toxic - p)) - 1e-2 * beta
-        beta = beta + np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + 1e-2 * np.eye(2), slope).clip(-2, 2)
-    return float(beta[0] / scale), float(beta[1])
+        slope = x.T @ (weight * (toxic - p)) - 1e-3 * beta
+        beta = beta + np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + 1e-3 * np.eye(len(beta)), slope).clip(-2, 2)
+    return tuple((beta / scale).tolist())
 
 
 def train(docs: DataFrame, labelled: DataFrame, max_rows: int = 10_000) -> ToxicityModel:
     """Learns from ``labelled`` (text, toxic) and from all texts of ``docs``.
 
-    Of either class about ``max_rows`` labelled texts are used, chosen by hash, if there are
-    more; this bounds the model's size. The shared counts cover every text.
+    Of either class at most about ``max_rows`` labelled texts are used, and at most twice as
+    many as the rarer class has, chosen by hash; this bounds the model's size. The shared
+    counts cover every text. Both classes weigh the same in the curve.
     """
     labelled = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    shares = {toxic: min(1.0, max_rows / n) for toxic, n in sizes.items()}
+    most = min(max_rows, 2 * min(sizes.values(), default=0))
+    shares = {toxic: min(1.0, most / n) for toxic, n in sizes.items()}
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     chosen = F.lit(False)
     for toxic, share in shares.items():
@@ -178,26 +188,27 @@ def train(docs: DataFrame, labelled: DataFrame, max_rows: int = 10_000) -> Toxic
     wanted = pd.concat([counts[[f"gram{n}", f"context{n}"]].drop_duplicates().set_axis(["gram", "context"], axis=1).assign(n=n)
                         for n in range(1, ORDER)])[["n", "gram", "context"]]
     model = compare(counts, shared_counts(docs, wanted))
-    known = labelled.where(curve).select("toxic", evidence(F.col("text"), model).alias("evidence")).toPandas()
+    known = labelled.where(curve).select("toxic", evidence(F.col("text"), model).alias("e")).select("toxic", "e.*").toPandas()
     if known["toxic"].nunique() == 2:
         toxic = known["toxic"].to_numpy()
-        weight = np.array([1 / shares[t] for t in toxic])
-        model.slope, model.offset = logistic(known["evidence"].to_numpy(), toxic, weight / weight.mean())
+        model.curve = logistic(known[["mean", "median"]].to_numpy(), toxic, 1 / np.bincount(toxic)[toxic])
     return model
 
 
 def evidence(text: Column, model: ToxicityModel) -> Column:
-    """Difference of log likelihoods per word; above 0 the toxic model fits better."""
+    """Struct of the mean and median difference of the words' log likelihoods; above 0 the toxic model fits better."""
 
-    @F.pandas_udf("double")
-    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("mean double, median double")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = [model.evidence(words) for words in slices(batch.where(batch.notna(), None))]
-            yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+            yield pd.DataFrame(np.concatenate([np.zeros((0, 2)), *parts]), columns=["mean", "median"])
 
     return found(text)
 
 
 def score(text: Column, model: ToxicityModel) -> Column:
     """How likely a text is toxic, from 0 to 1."""
-    return 1 / (1 + F.exp(-(evidence(text, model) * model.slope + model.offset)))
+    mean, median, offset = model.curve
+    found = evidence(text, model)
+    return 1 / (1 + F.exp(-(found["mean"] * mean + found["median"] * median + offset)))
