@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import language_id, sentencepiece_codec, simhash, suffix_dedup, toxicity
+from panelkit.llm import language_id, mixing, sentencepiece_codec, simhash, suffix_dedup, toxicity
 from panelkit.sources.tables import read_table
 
 
@@ -69,3 +69,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs, docs.where(~held_out).join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document should occur so that rare languages get more than their share of tokens.
+
+    Languages are the domains here: they are what the texts themselves tell. ``shares`` has the
+    document's share in each language, in the order of ``domains``.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = mixing.train(docs, "text", "lang")
+    mixed = mixing.mix(docs, model)
+    return mixed.select("row.doc_id", "tokens", F.array(*map(F.lit, model.domains)).alias("domains"), "shares", "rate", "copies")
