@@ -30,7 +30,7 @@ from panelkit.session import checkpoint_root
 
 BUCKET_BITS = 16
 PASSAGE_WORDS = 50
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 
 
 @dataclass
@@ -131,7 +131,7 @@ def fit_moves(members: DataFrame, targets: np.ndarray, least: float = 0.0, max_s
     while len(moves) < max_steps:
         miss = domain_totals(members, n, rate_of(F.col("shares"), moves, least)) - targets
         size = float(np.abs(miss).sum() / max(targets.sum(), 1.0))
-        if size < TOLERANCE or size > best * 0.999:
+        if size < TOLERANCE or size > best * 0.98:
             break
         best = size
         moves.append((inverse @ miss).tolist())

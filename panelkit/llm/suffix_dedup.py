@@ -292,6 +292,16 @@ def cut_out(text: Column, spans: Column) -> Column:
     return kept(text, spans)
 
 
+def as_text(kept: Column) -> Column:
+    """Kept bytes as text, without the parts of characters that a cut went through."""
+
+    @F.pandas_udf("string")
+    def text(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
+
+    return text(kept)
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 400,
                    shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Every row of ``docs`` with two more columns in a struct ``dedup``: ``kept`` (UTF-8 bytes) and ``removed`` (byte ranges)."""
