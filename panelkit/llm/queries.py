@@ -6,11 +6,13 @@ Each job takes ``(spark, root)``, where ``root`` holds the tables as ``{name}.pa
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import language_id, mixing, sentencepiece_codec, simhash, suffix_dedup, toxicity
+from panelkit.llm import language_id, mixing, sentencepiece_codec, simhash, suffix_dedup, toxicity, warc
+from panelkit.session import scratch_path
 from panelkit.sources.tables import read_table
 
 
@@ -81,3 +83,12 @@ def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     model = mixing.train(docs, "text", "lang")
     mixed = mixing.mix(docs, model)
     return mixed.select("row.doc_id", "tokens", F.array(*map(F.lit, model.domains)).alias("domains"), "shares", "rate", "copies")
+
+
+def archived_pages(spark: SparkSession, root: str, captured_at: str = "2024-01-01T00:00:00Z") -> DataFrame:
+    """Writes every page to WARC archives and reads the merged index of the archives back."""
+    path = scratch_path(spark, f"warc-{uuid.uuid4().hex}")
+    warc.write(read_table(spark, root, "pages"), path, "page_id", "url", "html", captured_at)
+    found = warc.capture_histories(warc.entries(spark, path))
+    return found.select(F.expr("try_cast(id as long)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        F.expr("try_cast(refers_to as long)").alias("refers_to"), "url", "url_key", "captured_at", "intact")
