@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import language_id, mixing, sentencepiece_codec, simhash, suffix_dedup, toxicity, warc
+from panelkit.llm import language_id, mixing, sentencepiece_codec, simhash, suffix_dedup, syncmers, toxicity, warc
 from panelkit.session import scratch_path
 from panelkit.sources.tables import read_table
 
@@ -92,3 +92,11 @@ def archived_pages(spark: SparkSession, root: str, captured_at: str = "2024-01-0
     found = warc.capture_histories(warc.entries(spark, path))
     return found.select(F.expr("try_cast(id as long)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         F.expr("try_cast(refers_to as long)").alias("refers_to"), "url", "url_key", "captured_at", "intact")
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Syncmer fingerprints of every document and of its edited text, with their likeness."""
+    found = syncmers.compare_with_edits(read_table(spark, root, "documents"))
+    return found.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.encode("edited", "utf-8"), 256).alias("edited_sha256"),
+                        syncmers.as_string(F.col("mark")).alias("fingerprint"),
+                        syncmers.as_string(F.col("edited_mark")).alias("edited_fingerprint"), "near_edited", "near_next")
