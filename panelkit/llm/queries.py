@@ -67,8 +67,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; every fifth fold is held out from training."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.coalesce(_fold(5) == 0, F.lit(False))
-    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(docs, docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.train(docs, read_table(spark, root, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

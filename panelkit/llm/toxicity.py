@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.words import Words, mixed, ragged, slices
+from panelkit.session import checkpoint_root
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -126,7 +127,7 @@ def shared_counts(docs: DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
                                             "context": keys_of(symbols, at[first], n, 1).view(np.int64)})
 
     seen = docs.select("text").mapInPandas(find, "n int, longer long, gram long, context long").distinct()
-    grams = seen.groupBy("n", "gram", "context").agg(F.count("*").alias("own"))
+    grams = seen.groupBy("n", "gram", "context").agg(F.count("*").alias("own")).checkpoint()
     contexts = grams.groupBy("n", "context").agg(F.sum("own").alias("all"), F.count("*").alias("kinds"))
     asked = docs.sparkSession.createDataFrame(wanted, "n int, gram long, context long")
     return asked.join(grams, ["n", "gram", "context"]).join(contexts, ["n", "context"]).toPandas()
@@ -167,28 +168,29 @@ def logistic(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tup
     return tuple((beta / scale).tolist())
 
 
-def train(docs: DataFrame, labelled: DataFrame, max_rows: int = 10_000) -> ToxicityModel:
-    """Learns from ``labelled`` (text, toxic) and from all texts of ``docs``.
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", max_rows: int = 10_000) -> ToxicityModel:
+    """Learns from the texts that ``labels`` (key, toxic) marks, and from all texts of ``docs``.
 
-    Of either class at most about ``max_rows`` labelled texts are used, and at most twice as
-    many as the rarer class has, chosen by hash; this bounds the model's size. The shared
+    Of either class at most about ``max_rows`` labels are used, and at most twice as many as
+    the rarer class has, chosen by a hash of the key; this bounds the model's size. The shared
     counts cover every text. Both classes weigh the same in the curve.
     """
-    labelled = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    checkpoint_root(docs.sparkSession)
+    labels = labels.where(f"{key} is not null and toxic is not null").groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     most = min(max_rows, 2 * min(sizes.values(), default=0))
-    shares = {toxic: min(1.0, most / n) for toxic, n in sizes.items()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
     chosen = F.lit(False)
-    for toxic, share in shares.items():
-        chosen = chosen | ((F.col("toxic") == toxic) & (draw < share))
-    labelled = labelled.where(chosen)
-    curve = F.pmod(F.crc32(F.encode(F.coalesce("text", F.lit("")), "utf-8")), F.lit(CURVE_SHARE)) == 0
-    counts = class_counts(labelled.where(~curve))
+    for toxic, n in sizes.items():
+        chosen = chosen | ((F.col("toxic") == toxic) & (draw < most / n))
+    # About 2 * max_rows keys at most, so every task can have them all.
+    labels = labels.where(chosen).withColumn("curve", F.crc32(F.col(key).cast("string")) % CURVE_SHARE == 0)
+    labelled = docs.select(key, F.col(text).alias("text")).join(F.broadcast(labels), key)
+    counts = class_counts(labelled.where("not curve").select("toxic", "text"))
     wanted = pd.concat([counts[[f"gram{n}", f"context{n}"]].drop_duplicates().set_axis(["gram", "context"], axis=1).assign(n=n)
                         for n in range(1, ORDER)])[["n", "gram", "context"]]
-    model = compare(counts, shared_counts(docs, wanted))
-    known = labelled.where(curve).select("toxic", evidence(F.col("text"), model).alias("e")).select("toxic", "e.*").toPandas()
+    model = compare(counts, shared_counts(docs.select(F.col(text).alias("text")), wanted))
+    known = labelled.where("curve").select("toxic", evidence(F.col("text"), model).alias("e")).select("toxic", "e.*").toPandas()
     if known["toxic"].nunique() == 2:
         toxic = known["toxic"].to_numpy()
         model.curve = logistic(known[["mean", "median"]].to_numpy(), toxic, 1 / np.bincount(toxic)[toxic])
