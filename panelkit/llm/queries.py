@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import language_id, mixing, sentencepiece_codec, simhash, suffix_dedup, syncmers, toxicity, warc
+from panelkit.llm import chat, language_id, mixing, sentencepiece_codec, simhash, suffix_dedup, syncmers, toxicity, warc
 from panelkit.session import scratch_path
 from panelkit.sources.tables import read_table
 
@@ -99,3 +99,8 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.encode("edited", "utf-8"), 256).alias("edited_sha256"),
                         syncmers.as_string(F.col("mark")).alias("fingerprint"),
                         syncmers.as_string(F.col("edited_mark")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def chat_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """Rendered transcripts of all logged conversations that no longer one continues."""
+    return chat.transcripts(read_table(spark, root, "conversations"))
