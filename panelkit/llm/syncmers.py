@@ -6,7 +6,8 @@ on its own words alone, so a passage has the same anchors, in the same order and
 distances, wherever it stands. A fingerprint is the smallest anchor hashes of a text, and the
 likeness of two fingerprints is the share of anchors that the texts have in common.
 
-A text with fewer than K words (or null, which counts as empty) has one anchor, its own hash.
+A text without closed syncmers, such as one of fewer than K words or a null, which counts as
+empty, has one anchor, its own hash.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ def with_anchors(docs: DataFrame, text: str, out: str = "anchors") -> DataFrame:
     closed = F.zip_with(F.zip_with(edge, middle, lambda e, m: e <= m), whole, lambda c, h: F.when(c, F.shiftrightunsigned(h, 32)))
     placed = F.filter(F.transform(closed, lambda h, i: F.struct(i.alias("position"), h.alias("hash"))), lambda a: a.hash.isNotNull())
     own = F.array(F.struct(F.lit(0).alias("position"), F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), 32).alias("hash")))
-    return found.withColumn(out, F.when(F.size("_words") < K, own).otherwise(placed)).drop("_words", "_short")
+    found = found.withColumn("_placed", placed)
+    return found.withColumn(out, F.when(F.size("_placed") > 0, F.col("_placed")).otherwise(own)).drop("_words", "_short", "_placed")
 
 
 def fingerprint(anchors: Column) -> Column:
