@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import chat, language_id, mixing, sentencepiece_codec, simhash, suffix_dedup, syncmers, toxicity, warc
+from panelkit.llm import chat, language_id, mixing, nearest, sentencepiece_codec, simhash, suffix_dedup, syncmers, toxicity, warc
 from panelkit.session import scratch_path
 from panelkit.sources.tables import read_table
 
@@ -104,3 +104,10 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, root: str) -> DataFrame:
     """Rendered transcripts of all logged conversations that no longer one continues."""
     return chat.transcripts(read_table(spark, root, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth row of ``embeddings``."""
+    vectors = read_table(spark, root, "embeddings")
+    found = nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), "vec_id", "embedding", top=20)
+    return found.withColumnRenamed("id", "vec_id")
