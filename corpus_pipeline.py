@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import language_id, mixing, sentencepiece_codec, simhash, suffix_dedup
+from panelkit.llm.batches import bound_batches
 from panelkit.session import scratch_path
 from panelkit.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sets ``lang`` to the language that the text is written in; documents without a single letter go."""
+    bound_batches(spark)
     model = language_id.train(docs, "text", "lang")
     found = docs.withColumn("lang", language_id.identify(F.col("text"), model, spans=False)["lang"])
     return found.where(F.col("lang") != language_id.UNDETERMINED)
@@ -30,6 +32,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group that SimHash links (3 words, 3 bits)."""
+    bound_batches(spark)
     # Repeated ids with different texts are different documents.
     key = F.struct("doc_id", F.xxhash64("text").alias("content"))
     groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), key="key", shingle=3, distance=3)
@@ -40,6 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts strings of 400 bytes that start in two places; documents with nothing left go."""
+    bound_batches(spark)
     cut = suffix_dedup.remove_repeats(docs, length=400)
     text = F.when(F.size("dedup.removed") > 0, suffix_dedup.as_text(F.col("dedup.kept"))).otherwise(F.col("row.text"))
     left = cut.withColumn("text", text).where(F.length("text") > 0)
@@ -49,6 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents so that rare languages get more than their share of tokens; every document stays."""
+    bound_batches(spark)
     model = mixing.train(docs, "text", "lang")
     mixed = mixing.mix(docs, model, power=0.7, least=1.0)
     return mixed.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).select(*docs.columns)
@@ -56,6 +61,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids (little-endian unsigned 32-bit) of every document, and whether they decode to its text."""
+    bound_batches(spark)
     model = sentencepiece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     coded = docs.withColumn("coded", sentencepiece_codec.round_trip(F.col("text"), model))
     return coded.select("doc_id", "lang", "source", (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import chat, language_id, mixing, nearest, sentencepiece_codec, simhash, suffix_dedup, syncmers, toxicity, warc
+from panelkit.llm.batches import bound_batches
 from panelkit.session import scratch_path
 from panelkit.sources.tables import read_table
 
@@ -22,6 +23,7 @@ def token_digests(spark: SparkSession, root: str, model_path: str | None = None)
     ``model_path`` is a SentencePiece BPE model; by default ``piece_bpe_32k.model`` in the
     folder that the environment variable TOKENIZER_DIR names.
     """
+    bound_batches(spark)
     model = sentencepiece_codec.read_model(
         model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, root, "documents").select("doc_id", "text")
@@ -39,6 +41,7 @@ def _fold(folds: int) -> Column:
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document; every fourth fold is held out from training."""
+    bound_batches(spark)
     docs = read_table(spark, root, "documents")
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
     model = language_id.train(docs.where(~held_out), "text", "lang")
@@ -49,6 +52,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of every document: 3-word shingles, at most 3 differing bits a link."""
+    bound_batches(spark)
     found = simhash.near_duplicates(read_table(spark, root, "documents"), shingle=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
@@ -56,6 +60,7 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that start in two places."""
+    bound_batches(spark)
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     cut = suffix_dedup.remove_repeats(docs, length=400).select("row.doc_id", "dedup.*")
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
@@ -65,6 +70,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; every fifth fold is held out from training."""
+    bound_batches(spark)
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.coalesce(_fold(5) == 0, F.lit(False))
     model = toxicity.train(docs, read_table(spark, root, "labels").where(~held_out))
@@ -78,6 +84,7 @@ def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     Languages are the domains here: they are what the texts themselves tell. ``shares`` has the
     document's share in each language, in the order of ``domains``.
     """
+    bound_batches(spark)
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     model = mixing.train(docs, "text", "lang")
     mixed = mixing.mix(docs, model)

@@ -32,8 +32,8 @@ from panelkit.llm.words import mixed, range_keys
 from panelkit.session import checkpoint_root
 
 ANCHOR_BYTES = 32
-SHARD_BYTES = 2_000_000
-SLICE_BYTES = 1_000_000
+SHARD_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 BETWEEN = 0xFF  # never part of UTF-8
 
 
