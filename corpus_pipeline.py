@@ -44,9 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts strings of 400 bytes that start in two places; documents with nothing left go."""
     bound_batches(spark)
-    cut = suffix_dedup.remove_repeats(docs, length=400)
-    text = F.when(F.size("dedup.removed") > 0, suffix_dedup.as_text(F.col("dedup.kept"))).otherwise(F.col("row.text"))
-    left = cut.withColumn("text", text).where(F.length("text") > 0)
+    cut = suffix_dedup.remove_repeats(docs, length=400, as_text=True)
+    left = cut.select("row", F.col("dedup.kept").alias("text")).where(F.length("text") > 0)
     own = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
     return left.select(*[own.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 

@@ -32,7 +32,7 @@ from panelkit.llm.words import mixed, range_keys
 from panelkit.session import checkpoint_root
 
 ANCHOR_BYTES = 32
-SHARD_BYTES = 1_000_000
+SHARD_BYTES = 500_000
 SLICE_BYTES = 500_000
 BETWEEN = 0xFF  # never part of UTF-8
 
@@ -267,13 +267,16 @@ def repeated_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
                 (F.col("start") + F.col("first")).alias("from"), (F.col("start") + F.col("last") + length).alias("to"))).alias("spans")))
 
 
-CUT = "kept binary, removed array<struct<from: long, to: long>>"
+CUT = "kept {kind}, removed array<struct<from: long, to: long>>"
 
 
-def cut_out(text: Column, spans: Column) -> Column:
-    """Struct of the bytes outside the spans and the spans themselves, merged and in order."""
+def cut_out(text: Column, spans: Column, as_text: bool) -> Column:
+    """Struct of the bytes outside the spans and the spans themselves, merged and in order.
 
-    @F.pandas_udf(CUT)
+    As text, ``kept`` lacks the parts of characters that a cut went through.
+    """
+
+    @F.pandas_udf(CUT.format(kind="string" if as_text else "binary"))
     def kept(texts: pd.Series, lists: pd.Series) -> pd.DataFrame:
         out = []
         for text, spans in zip(texts, lists):
@@ -286,25 +289,20 @@ def cut_out(text: Column, spans: Column) -> Column:
             for span in removed:
                 parts.append(text[end : span["from"]])
                 end = span["to"]
-            out.append((b"".join([*parts, text[end:]]), removed))
+            parts.append(text[end:])
+            out.append(("".join(p.decode("utf-8", "ignore") for p in parts) if as_text else b"".join(parts), removed))
         return pd.DataFrame(out, columns=["kept", "removed"])
 
     return kept(text, spans)
 
 
-def as_text(kept: Column) -> Column:
-    """Kept bytes as text, without the parts of characters that a cut went through."""
-
-    @F.pandas_udf("string")
-    def text(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
-
-    return text(kept)
-
-
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 400,
-                   shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Every row of ``docs`` with two more columns in a struct ``dedup``: ``kept`` (UTF-8 bytes) and ``removed`` (byte ranges)."""
+                   as_text: bool = False, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Every row of ``docs`` as a struct ``row``, and a struct ``dedup`` of what is left and what went.
+
+    ``kept`` has the UTF-8 bytes that are left, or the text if ``as_text`` is set, and
+    ``removed`` the byte ranges that went.
+    """
     checkpoint_root(docs.sparkSession)
     data = F.coalesce(F.encode(F.col(text), "utf-8"), F.lit(b""))
     plain = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("content"), data.alias("text"))
@@ -312,4 +310,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", len
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("doc"), F.xxhash64(text).alias("content"))
     joined = rows.alias("r").join(spans.alias("s"), F.col("r.doc").eqNullSafe(F.col("s.doc")) & (F.col("r.content") == F.col("s.content")), "left")
     own = F.coalesce(F.encode(F.col("row")[text], "utf-8"), F.lit(b""))
-    return joined.select("row", cut_out(own, F.col("spans")).alias("dedup"))
+    return joined.select("row", cut_out(own, F.col("spans"), as_text).alias("dedup"))

@@ -12,7 +12,7 @@ from functools import cache
 import numpy as np
 
 # Characters worked on at once; a longer text is a slice by itself.
-SLICE_CHARS = 500_000
+SLICE_CHARS = 250_000
 ODD = 0x9E3779B97F4A7C15
 ODD_INVERSE = pow(ODD, -1, 1 << 64)
 
