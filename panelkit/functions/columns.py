@@ -44,9 +44,9 @@ def is_blank(c: ColumnOrName) -> Column:
 
 
 def combine_date_time(date: ColumnOrName, time: ColumnOrName) -> Column:
-    """A date and an ``HH:mm:ss`` time of day as one timestamp without zone."""
+    """A date and an ``HH:mm:ss`` time of day as one timestamp in the session's zone."""
     text = F.concat(F.date_format(_col(date), "yyyy-MM-dd"), F.lit(" "), F.coalesce(_col(time), F.lit("00:00:00")))
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
 
 
 def cusip8(c: ColumnOrName) -> Column:

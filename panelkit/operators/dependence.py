@@ -83,7 +83,7 @@ def distance_correlation(long: DataFrame, period: str = "period", min_rows: int
     pairs = pairs.withColumn("_g", F.concat_ws("|", F.col(period).cast("string"), "fa", "fb"))
 
     # y-ranks (1-based, ties broken by position) within each (period, pair).
-    yr = ranked(pairs.select("_g", "y", "row_id"), "_g", "y").select("_g", "row_id", (F.col("_rank") - 1).alias("_yr"))
+    yr = ranked(pairs.select("_g", "y", "row_id"), "_g", "y", ties=["row_id"]).select("_g", "row_id", (F.col("_rank") - 1).alias("_yr"))
     pairs = pairs.join(yr, ["_g", "row_id"])
     levels = pairs.groupBy().agg(F.max("_yr").alias("m")).first()["m"] or 0
     n_levels = max(1, int(math.ceil(math.log2(levels + 2))))
@@ -131,7 +131,7 @@ def mutual_information(long: DataFrame, k: int = 3) -> DataFrame:
     rows = long.join(counts, ["feature", "label"]).where(F.col("n_label") > 1)
     rows = rows.withColumn("k_i", F.least(F.lit(k), F.col("n_label") - 1))
     # Global position within the feature (ties in a fixed order), then rank within the label.
-    pos = ranked(rows.select("feature", "value", "row_id"), "feature", "value").select("feature", "row_id", "_rank")
+    pos = ranked(rows.select("feature", "value", "row_id"), "feature", "value", ties=["row_id"]).select("feature", "row_id", "_rank")
     rows = rows.join(pos.withColumnRenamed("_rank", "t"), ["feature", "row_id"])
     rows = rows.withColumn("_g", F.concat_ws("|", "feature", F.col("label").cast("string")))
     cr = ranked(rows.select("_g", F.col("t").cast("double").alias("_t"), "row_id"), "_g", "_t")

@@ -59,7 +59,8 @@ def clip_bounds(df: DataFrame, cols: Sequence[str], tail: float = 0.01) -> DataF
 def winsorize(df: DataFrame, cols: Sequence[str], tail: float = 0.01, suffix: str = "_w") -> DataFrame:
     """Clips each column to its exact ``tail`` order statistics; NULL stays NULL."""
     out = attach_one_row(df, clip_bounds(df, cols, tail))
-    out = out.withColumns({f"{c}{suffix}": F.least(F.greatest(F.col(c), F.col(f"{c}__lo")), F.col(f"{c}__hi"))
+    # greatest and least skip NULLs, so a missing value would turn into a bound.
+    out = out.withColumns({f"{c}{suffix}": F.when(F.col(c).isNotNull(), F.least(F.greatest(c, f"{c}__lo"), f"{c}__hi"))
                            for c in cols})
     return out.drop(*[f"{c}__lo" for c in cols], *[f"{c}__hi" for c in cols])
 

@@ -3,7 +3,7 @@
 Values are range-partitioned and sorted by (group, value); each row's rank inside its
 group is the count of the group's rows in earlier partitions plus its position in its
 own partition. The per-(partition, group) counts form a small table bounded by
-partitions x groups, which is the only thing broadcast. The sorted table is
+partitions x groups; the planner picks its join by its measured size. The sorted table is
 checkpointed to the shared checkpoint folder so the ranks are stable if a task reruns.
 """
 
@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 from panelkit.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
-MAX_BROADCAST_BLOCKS = 2_000_000
 
 
-def ranked(long: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
-    """Adds ``_rank``, the 1-based position of ``value`` inside ``group`` (NULL values must be removed)."""
+def ranked(long: DataFrame, group: str, value: str, partitions: int | None = None, ties: Sequence[str] = ()) -> DataFrame:
+    """Adds ``_rank``, the 1-based position of ``value`` inside ``group`` (NULL values must be removed).
+
+    ``ties`` orders equal values. It also spreads a value that fills many rows over several tasks.
+    """
     spark = long.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    s = (long.repartitionByRange(n, group, value)
-         .sortWithinPartitions(group, value)
+    s = (long.repartitionByRange(n, group, value, *ties)
+         .sortWithinPartitions(group, value, *ties)
          .withColumn("_pid", F.spark_partition_id())
          .withColumn("_mid", F.monotonically_increasing_id())
          .checkpoint())
@@ -34,11 +36,7 @@ def ranked(long: DataFrame, group: str, value: str, partitions: int | None = Non
     blocks = s.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    lookup = blocks.select("_pid", group, "_offset", "_first")
-    # At most partitions x groups rows; broadcast only after checking that bound.
-    if lookup.count() <= MAX_BROADCAST_BLOCKS:
-        lookup = F.broadcast(lookup)
-    out = s.join(lookup, ["_pid", group])
+    out = s.join(blocks.select("_pid", group, "_offset", "_first"), ["_pid", group])
     return (out.withColumn("_rank", F.col("_offset") + F.col("_local") - F.col("_first") + 1)
             .drop("_pid", "_mid", "_local", "_offset", "_first"))
 
@@ -83,12 +81,11 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
 def exact_medians(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Per combination of ``keys``, the median of non-NULL ``value``, interpolated between the middle two.
 
-    Built on :func:`ranked`, so a group holding a large share of all rows is spread over
-    many tasks instead of being buffered in one. NULL key fields form their own group.
+    Equal values are counted before the groups meet, so a task holds a group's different
+    values, not its rows. NULL key fields form their own group.
     """
-    long = df.select(F.struct(*keys).alias("_key"), value)
-    q = exact_quantiles(long, "_key", value, [0.5], [out])
-    return q.select(*[F.col("_key")[k].alias(k) for k in keys], out)
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.groupBy(*keys).agg(F.percentile(value, 0.5, F.col("_n")).alias(out))
 
 
 def exact_rank_values(long: DataFrame, group: str, value: str, rank_cols: dict[str, object]) -> DataFrame:

@@ -10,6 +10,7 @@ found by n-gram and character-token prefix filtering, never with every company n
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from panelkit.functions.similarity import normalize_name, similarity
 from panelkit.operators.clean import key_overlap
 from panelkit.operators.order_stats import exact_medians
 from panelkit.plans.fundamentals import FIRM_YEAR_PANEL_CTE, firm_year_panel
+from panelkit.session import scratch_path
 from panelkit.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -163,11 +165,16 @@ def name_crosswalk(quotes: DataFrame, panel: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------------------
 
 def cds_quote_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Senior USD quotes under one documentation clause; logs rows per daily file and multi-date files."""
+    """Senior USD quotes under one documentation clause.
+
+    Writes the rows per daily file, with a flag for files of several quote dates, as a table
+    below the checkpoint folder, and logs where it is and how many files are flagged.
+    """
     quotes = Tables(spark, root).cds_quotes
-    if log.isEnabledFor(logging.INFO):
-        report = file_report(quotes)
-        log.info("files holding several quote dates: %d", report.where("several_dates").count())
+    path = scratch_path(spark, "quote_file_reports", uuid.uuid4().hex)
+    file_report(quotes).write.parquet(path)
+    several = spark.read.parquet(path).where("several_dates").count()
+    log.warning("files holding several quote dates: %d; all files: %s", several, path)
     return filter_quotes(quotes).select("quote_id", "quote_date", "ticker", "short_name", "contributor", "spread_5y")
 
 

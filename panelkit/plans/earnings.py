@@ -150,8 +150,7 @@ def earnings_clean(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     clean, dropped = clean_earnings(t.eps_actuals, t.firm_links)
-    if log.isEnabledFor(logging.INFO):
-        log.info("CUSIPs dropped for several tickers: %d", dropped.count())
+    log.warning("CUSIPs dropped for several tickers: %d", dropped.count())
     assert_unique(clean, ["ticker", "year"])
     return clean.select("ticker", "year", "cusip", "oftic", "cname", "value", "curr_act", "activation", "gvkeys",
                         "n_gvkeys")

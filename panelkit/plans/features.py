@@ -179,7 +179,7 @@ for _c in WINSOR_COLUMNS:
 SELECT "{_c}" AS v, row_number() OVER (ORDER BY "{_c}") AS r, count(*) OVER () AS n,
        floor(0.01 * count(*) OVER ()) AS k
 FROM panel WHERE "{_c}" IS NOT NULL))""")
-_clipped = ", ".join(f'least(greatest(p."{c}", b_{c}.lo), b_{c}.hi) AS {c}_w' for c in WINSOR_COLUMNS)
+_clipped = ", ".join(f'CASE WHEN p."{c}" IS NOT NULL THEN least(greatest(p."{c}", b_{c}.lo), b_{c}.hi) END AS {c}_w' for c in WINSOR_COLUMNS)
 _joins = " ".join(f"CROSS JOIN b_{c}" for c in WINSOR_COLUMNS)
 WINSORIZE_SQL = "WITH" + _PANEL + ",\n" + ",\n".join(_bounds) + f"""
 SELECT p.gvkey, p.fyear, {_clipped} FROM panel p {_joins}"""

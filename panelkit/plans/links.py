@@ -146,9 +146,8 @@ def archive_ingest(filings: DataFrame, links: DataFrame) -> DataFrame:
 def filing_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Filing index rows of firms in the link table, tagged with their archive; logs multi-firm filers."""
     t = Tables(spark, root)
-    if log.isEnabledFor(logging.INFO):
-        multi = dependency_violations(t.firm_links.withColumn("cik", zero_pad("cik")), "cik", "gvkey")
-        log.info("filer numbers mapped to several firms: %d", multi.count())
+    multi = dependency_violations(t.firm_links.withColumn("cik", zero_pad("cik")), "cik", "gvkey")
+    log.warning("filer numbers mapped to several firms: %d", multi.count())
     return archive_ingest(t.sec_submissions, t.firm_links)
 
 

@@ -94,10 +94,9 @@ def ratios_clean(spark: SparkSession, root: str) -> DataFrame:
     cleaned = clean_ratios(raw)
     before = typed_ratios(raw).where(F.col("gvkey").isNotNull())
     after = cleaned.where(F.col("gvkey").isNotNull())
-    if log.isEnabledFor(logging.INFO):
-        for row in stage_report(before, after, "gvkey", list(SECTOR_COLUMNS)).collect():
-            log.info("sector repair %s", row.asDict())
-        log.info("NULL cells %s", null_cells(cleaned, list(cleaned.columns)).first().asDict())
+    for row in stage_report(before, after, "gvkey", list(SECTOR_COLUMNS)).collect():
+        log.warning("sector repair %s", row.asDict())
+    log.warning("NULL cells %s", null_cells(cleaned, list(cleaned.columns)).first().asDict())
     return cleaned.select("gvkey", "permno", "public_date", "gsector", "ffi48", *FILLED_RATIOS)
 
 

@@ -8,9 +8,13 @@ unbounded streaming state:
   one row per ``quote_id`` and appends only the ids not already stored, checking just
   the stored partitions of the batch's quote dates (dynamic partition pruning). A batch
   replayed after a stop finds its rows stored and appends nothing.
-* The daily statistics table is partitioned the same way. Each micro-batch recomputes
-  the statistics of the quote dates it touched from the stored quotes and overwrites
-  exactly those partitions, so late rows update their day and replays change nothing.
+* The daily statistics and the quotes behind them are partitioned by month, which keeps the
+  number of folders small. Each micro-batch recomputes the statistics of the months it
+  touched from the stored quotes and overwrites exactly those partitions, so late rows
+  update their day and replays change nothing.
+
+A table folder may hold no more than the leavings of a write that was stopped, so stored
+quotes are always read with the schema of the batch.
 
 Progress lives in the checkpoint folder; a restart resumes with the next unprocessed file.
 """
@@ -34,25 +38,29 @@ def quote_stream(spark: SparkSession, landing: str, schema: StructType, files_pe
             .option("latestFirst", "false").parquet(landing))
 
 
-def _append_new_quotes(batch: DataFrame, table: str) -> None:
-    """Appends the batch's quotes whose id is not stored yet."""
-    spark = batch.sparkSession
+def _append_new_quotes(batch: DataFrame, table: str, folder: str) -> None:
+    """Appends the batch's quotes whose id is not stored yet; ``folder`` is the partition column."""
     fresh = batch.dropDuplicates(["quote_id"])
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table)
-        dates = fresh.select("quote_date").distinct()
-        known = stored.join(dates, "quote_date", "left_semi").select("quote_id")
+    if path_exists(batch.sparkSession, table):
+        touched = fresh.select(folder).distinct()
+        known = _stored(batch, table).join(touched, folder, "left_semi").select("quote_id")
         fresh = fresh.join(known, "quote_id", "left_anti")
-    # One writer per quote date: each batch adds one file per date it touches, not one
-    # per task and date, so the stored table's file count stays proportional to days.
-    fresh.repartition("quote_date").write.mode("append").partitionBy("quote_date").parquet(table)
+    # One writer per folder: each batch adds one file per folder it touches, not one
+    # per task and folder, so the stored table's file count stays proportional to time.
+    fresh.repartition(folder).write.mode("append").partitionBy(folder).parquet(table)
+
+
+def _stored(batch: DataFrame, table: str) -> DataFrame:
+    return batch.sparkSession.read.schema(batch.schema).parquet(table)
 
 
 def run_quote_dedupe(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
                      files_per_batch: int = 50) -> None:
     """Processes every delivered file not yet processed, then stops (``availableNow``)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _append_new_quotes(batch, table)
+        batch = batch.persist()  # its files are read once, not once for each use
+        _append_new_quotes(batch, table, "quote_date")
+        batch.unpersist()
 
     query = (quote_stream(spark, landing, schema, files_per_batch).writeStream
              .foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -64,13 +72,13 @@ def run_daily_spreads(spark: SparkSession, landing: str, schema: StructType, quo
                       checkpoint: str, files_per_batch: int = 50) -> None:
     """Maintains per-day spread medians over the quote stream, late rows included."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("quote_date").distinct()
-        _append_new_quotes(batch, quotes_table)
-        stored = batch.sparkSession.read.parquet(quotes_table)
-        day_rows = stored.join(touched, "quote_date", "left_semi")
-        stats = daily_medians(day_rows)
-        (stats.repartition("quote_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("quote_date").parquet(stats_table))
+        batch = batch.withColumn("month", F.date_format("quote_date", "yyyy-MM")).persist()
+        _append_new_quotes(batch, quotes_table, "month")
+        touched = _stored(batch, quotes_table).join(batch.select("month").distinct(), "month", "left_semi")
+        stats = daily_medians(touched).withColumn("month", F.date_format("quote_date", "yyyy-MM"))
+        (stats.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(stats_table))
+        batch.unpersist()
 
     query = (quote_stream(spark, landing, schema, files_per_batch).writeStream
              .foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -81,7 +89,7 @@ def run_daily_spreads(spark: SparkSession, landing: str, schema: StructType, quo
 def stored_quotes(spark: SparkSession, table: str) -> DataFrame:
     """The deduplicated quotes written by :func:`run_quote_dedupe`."""
     return spark.read.parquet(table).select("quote_id", "quote_date", "ticker", "contributor", "spread_5y",
-                                            "received_at")
+                                            F.col("received_at").cast("timestamp"))
 
 
 def stored_daily_spreads(spark: SparkSession, table: str) -> DataFrame:
