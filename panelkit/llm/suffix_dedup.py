@@ -242,7 +242,8 @@ def repeated_windows(contexts: DataFrame, length: int, ranges: int) -> DataFrame
 def repeated_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """(doc, content, spans): for each text with repeats, the byte ranges [from, to) of its runs of repeated windows."""
     found = places(docs, length)
-    recurring = found.groupBy("anchor").count().where("count > 1")
+    # Stored, so that the join below can split an anchor that a third of the documents share.
+    recurring = found.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     found = found.join(recurring, "anchor", "left_semi").checkpoint()
     different = found.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "content", "start", "windows")).alias("at")).checkpoint()
