@@ -6,6 +6,8 @@ filtered afterwards, so a sample never changes what a row's lag is.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,16 +116,28 @@ def describe_columns(spark: SparkSession, root: str) -> DataFrame:
     return out.select("variable", desc.alias("description"))
 
 
+def base_amount(feature: str) -> str:
+    """The amount that a column of :func:`feature_matrix` comes from: ``prcc_f_lag1_s`` gives ``prcc_f``."""
+    return re.sub(r"(_lag1)?_(pc|s|log)$", "", feature)
+
+
+def dense_amounts(panel: DataFrame, cols, threshold: float = 0.3) -> list[str]:
+    """Amounts with fewer than ``threshold`` zeros among rows with assets; assets always stay."""
+    shares = zero_shares(zero_fill(panel.where(F.col("at") > 0), cols), cols).where(F.col("pct_zero") / 100 >= threshold)
+    sparse = {r.variable for r in shares.select("variable").collect()} - {"at"}
+    return [c for c in cols if c not in sparse]
+
+
 def feature_matrix(spark: SparkSession, root: str, cols=AMOUNT_COLUMNS, tail: float = 0.01) -> DataFrame:
     """The model dataset: labelled firm-years of the model sample with scaled features.
 
-    Per amount v (zero-filled): v_pc (change from the previous panel row), v_s (v over
+    Amounts that are mostly zero are left out. Per other amount v (zero-filled): v_pc (change from the previous panel row), v_s (v over
     assets), v_lag1_s (previous v over previous assets), at_log and at_lag1_log; each
     feature is then clipped to its exact 1% order statistics over the sample and
     divided by the power of ten above its largest magnitude.
     """
     t = Tables(spark, root)
-    cols = list(cols)
+    cols = dense_amounts(firm_year_panel(t.annual_funda), list(cols))
     panel = runs_and_lags(eps_change_target(firm_year_panel(t.annual_funda)))
     panel = attach_filings(panel, t.sec_submissions, t.firm_links)
     lagged = with_lags(panel, cols)

@@ -26,7 +26,7 @@ from panelkit.operators.dependence import distance_correlation as dcor_table
 from panelkit.operators.dependence import mutual_information as mi_table
 from panelkit.operators.clustering import ward_clusters
 from panelkit.operators.features import zero_fill
-from panelkit.plans.features import dictionary_descriptions, feature_matrix
+from panelkit.plans.features import base_amount, dictionary_descriptions, feature_matrix
 from panelkit.plans.fundamentals import enriched_panel, model_sample_rows
 from panelkit.plans.validation import exact_auc, metrics_at, walk_forward_folds
 from panelkit.session import scratch_path
@@ -83,27 +83,28 @@ def fit_fold(train: DataFrame, features: list[str], params: dict) -> object:
     """A classifier pipeline fitted on one fold's training rows.
 
     ``params["learner"]`` picks the model: ``logistic`` (default; elastic-net logistic
-    regression), ``forest`` (random forest without bootstrap, class-balanced weights) or
-    ``boosting`` (gradient-boosted trees on log loss).
+    regression), ``forest`` (random forest without bootstrap) or ``boosting``
+    (gradient-boosted trees on log loss). Both classes weigh the same in all of them.
     """
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     learner = params.get("learner", "logistic")
-    train = train.withColumn("label", F.col("label").cast("double"))
+    train = balanced_weights(train.withColumn("label", F.col("label").cast("double")))
     if learner == "forest":
         model = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                        numTrees=int(params.get("numTrees", 50)), maxDepth=int(params.get("maxDepth", 5)),
                                        minInstancesPerNode=int(params.get("minInstancesPerNode", 1)),
                                        featureSubsetStrategy=str(params.get("featureSubsetStrategy", "sqrt")),
                                        bootstrap=False, seed=7)
-        train = balanced_weights(train)
     elif learner == "boosting":
-        model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=int(params.get("maxIter", 50)),
+        model = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
+                              maxIter=int(params.get("maxIter", 50)),
                               maxDepth=int(params.get("maxDepth", 3)), stepSize=float(params.get("stepSize", 0.1)),
                               subsamplingRate=float(params.get("subsamplingRate", 0.8)), seed=7)
     else:
-        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=int(params.get("maxIter", 20)),
+        model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                                   maxIter=int(params.get("maxIter", 20)),
                                    regParam=float(params.get("regParam", 0.01)),
-                                   elasticNetParam=float(params.get("elasticNetParam", 0.0)), standardization=True)
+                                   elasticNetParam=float(params.get("elasticNetParam", 0.0)), standardization=False)
     return Pipeline(stages=[assembler, model]).fit(train)
 
 
@@ -197,44 +198,51 @@ def modelling_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     every modelling query starts from it.
     """
     t = Tables(spark, root)
-    fp = input_fingerprint(spark, [t.annual_funda, t.sec_submissions, t.firm_links], {"stage": "features", "v": 1})
+    fp = input_fingerprint(spark, [t.annual_funda, t.sec_submissions, t.firm_links], {"stage": "features", "v": 2})
     data = stored_stage(spark, "model_features", fp, lambda: feature_matrix(spark, root))
     folds = walk_forward_folds(data)
     return data, folds, fp
 
 
-def linear_attribution(models: dict, rows: DataFrame, features: list[str]) -> DataFrame:
-    """Per fold, test row and feature, attribution in probability units for logistic fold models.
+def linear_attribution(models: dict, rows: DataFrame, features: list[str], walks: int = 16, seed: int = 7) -> DataFrame:
+    """Per fold, test row and feature, the Shapley value of the probability for logistic fold models.
 
-    In log-odds a linear model's Shapley values against a background are exact:
-    w_j (x_j - mean_j), the mean taken over the fold's training rows. They are rescaled
-    by (p(x) - p(mean)) / (sum of log-odds contributions), so they add up to the change
-    in probability from the background. ``rows`` holds (fold, role, ...) rows of every
-    fold; the per-fold weights and means form one row per fold, joined by broadcast.
+    Each of ``walks`` seeded walks starts at another test row of the fold, turns its features
+    into the explained row's one by one in a random order, and credits every feature with the
+    change in probability. Walks come in pairs of an order and its reverse. The mean over all
+    walks adds up to the row's probability less the mean probability of the starting rows.
+    ``rows`` holds (fold, role, ...) rows of every fold; weights and starting rows make one
+    row per fold, joined by broadcast.
     """
     spark = rows.sparkSession
     coef = spark.createDataFrame(
         [(int(f), [float(w) for w in m.stages[-1].coefficients.toArray()], float(m.stages[-1].intercept))
          for f, m in models.items()], "fold int, w array<double>, b double")
-    means = rows.where(F.col("role") == "train").groupBy("fold").agg(
-        F.array(*[F.coalesce(F.avg(F.col(c).cast("double")), F.lit(0.0)) for c in features]).alias("mu"))
-    per_fold = coef.join(means, "fold")
-    x = F.array(*[F.col(c).cast("double") for c in features])
+    x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
     test = rows.where(F.col("role") == "test").select(
         F.col("fold").cast("int").alias("fold"), "gvkey", "fyear", "label", x.alias("x"))
-    t = test.join(F.broadcast(per_fold), "fold")
-    t = t.withColumn("c", F.expr("zip_with(w, zip_with(x, mu, (a, m) -> a - m), (wj, d) -> wj * d)"))
-    t = t.withColumns({"tot": F.expr("aggregate(c, 0D, (acc, v) -> acc + v)"),
-                       "base": F.expr("b + aggregate(zip_with(w, mu, (wj, m) -> wj * m), 0D, (acc, v) -> acc + v)")})
-    p = 1 / (1 + F.exp(-(F.col("tot") + F.col("base"))))
-    p0 = 1 / (1 + F.exp(-F.col("base")))
-    t = t.withColumn("scale", F.when(F.abs(F.col("tot")) < 1e-12, F.lit(0.0)).otherwise((p - p0) / F.col("tot")))
+    pick = Window.partitionBy("fold").orderBy(F.xxhash64("gvkey", "fyear", F.lit(seed)), "gvkey", "fyear")
+    starts = (test.withColumn("_n", F.row_number().over(pick)).where(F.col("_n") <= walks // 2)
+              .groupBy("fold").agg(F.sort_array(F.collect_list(F.struct("_n", "x"))).alias("starts")))
+    rng = random.Random(seed)
+    orders = []
+    for _ in range(walks // 2):
+        order = rng.sample(range(len(features)), len(features))
+        orders += [order, order[::-1]]
+    plan = F.array(*[F.struct(F.lit(k // 2).alias("start"), F.expr(f"array({','.join(map(str, o))})").alias("order"))
+                     for k, o in enumerate(orders)])
+    t = test.join(F.broadcast(coef.join(starts, "fold")), "fold").select("*", F.explode(plan).alias("walk"))
+    # A fold with few test rows uses them in turn.
+    t = t.withColumn("z", F.expr("starts[walk.start % size(starts)].x"))
+    t = t.withColumn("step", F.expr("transform(walk.order, j -> w[j] * (x[j] - z[j]))"))
+    t = t.withColumn("from", F.expr("b + aggregate(zip_with(w, z, (a, v) -> a * v), 0D, (s, v) -> s + v)"))
+    t = t.withColumn("path", F.expr("""aggregate(step, array(`from`), (path, s) -> array_append(path, element_at(path, -1) + s))"""))
+    t = t.withColumn("p", F.expr("transform(path, s -> 1 / (1 + exp(-s)))"))
     names = F.array(*[F.lit(c) for c in features])
-    t = t.select("fold", "gvkey", "fyear", "label", "scale",
-                 F.explode(F.arrays_zip(names.alias("feature"), F.col("c").alias("v"), F.col("x").alias("value")))
-                 .alias("e"))
-    return t.select("fold", "gvkey", "fyear", "label", F.col("e.feature").alias("feature"),
-                    F.col("e.value").alias("value"), (F.col("e.v") * F.col("scale")).alias("shap"))
+    gain = F.expr("transform(walk.order, (j, i) -> struct(j AS feature, p[i + 1] - p[i] AS gain))")
+    t = t.select("fold", "gvkey", "fyear", "label", "x", F.explode(gain).alias("g"))
+    return t.groupBy("fold", "gvkey", "fyear", "label", F.get(names, F.col("g.feature")).alias("feature"),
+                     F.get("x", F.col("g.feature")).alias("value")).agg(F.avg("g.gain").alias("shap"))
 
 
 # ----------------------------------------------------------------------------------------
@@ -418,7 +426,7 @@ def group_count_comparison(spark: SparkSession, root: str, k_min: int = 1, k_max
     def subset(k: int) -> list[str]:
         reps = representatives(ward_clusters(dcor, k), mi).where("representative").select("feature").collect()
         chosen = {r.feature for r in reps}
-        return [c for c in all_features if c.split("_")[0] in chosen]
+        return [c for c in all_features if base_amount(c) in chosen]
 
     subsets = [("all", None, all_features)] + [(f"k={k}", k, subset(k)) for k in ks]
     with ThreadPoolExecutor(max_workers=max(1, min(TRIAL_PARALLELISM, len(subsets)))) as pool:
@@ -467,7 +475,7 @@ def direction_study(spark: SparkSession, root: str, n_trials: int = 3, k_groups:
     params = json.loads(best.params) if best else {}
     reps = representatives(feature_groups(spark, root, k_groups), mutual_information(spark, root))
     chosen_amounts = {r.feature for r in reps.where("representative").select("feature").collect()}
-    features = [c for c in feature_columns(data) if c.split("_")[0] in chosen_amounts] or feature_columns(data)
+    features = [c for c in feature_columns(data) if base_amount(c) in chosen_amounts] or feature_columns(data)
     preds, _ = fold_predictions(data, folds, params, features)
     metrics = metrics_at(preds, F.lit(0.5))
     return metrics.withColumns({"params": F.lit(json.dumps(params, sort_keys=True)),

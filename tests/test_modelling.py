@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+from types import SimpleNamespace
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelkit.plans import modelling
+from panelkit.plans.features import base_amount
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +40,7 @@ def test_attribution_adds_up_to_probability_change(spark, small):
     assert all(r.rank <= 5 for r in imp)
 
 
-def test_attributions_sum_to_model_probability_minus_background(spark, small):
-    import numpy as np
-
+def test_attributions_sum_to_probability_less_the_starting_rows(spark, small):
     data, folds, _ = modelling.modelling_inputs(spark, small)
     features = modelling.feature_columns(data)
     preds, models = modelling.fold_predictions(data, folds)
@@ -47,14 +50,35 @@ def test_attributions_sum_to_model_probability_minus_background(spark, small):
             shap.groupBy("fold", "gvkey", "fyear").agg(F.sum("shap").alias("s")).collect()}
     scores = {(r.fold, r.gvkey, r.fyear): r.score for r in preds.where("role = 'test'").collect()}
     assert sums and set(sums) == set(scores)
-    train = rows.where("role = 'train'").select("fold", *features).toPandas()
-    for f, model in models.items():
-        lr = model.stages[-1]
-        mu = train[train.fold == f][features].astype(float).mean().fillna(0.0).to_numpy()
-        p0 = 1 / (1 + np.exp(-(lr.intercept + float(np.dot(lr.coefficients.toArray(), mu)))))
-        for key, s in sums.items():
-            if key[0] == f:
-                assert abs(scores[key] - p0 - s) < 1e-6, key
+    for f in models:
+        starts = [scores[k] - sums[k] for k in sums if k[0] == f]
+        assert not starts or (max(starts) - min(starts) < 1e-6 and 0 < starts[0] < 1)
+
+
+def test_attributions_match_full_enumeration(spark):
+    weights, offset = np.array([3.0, -2.0, 1.5]), -0.5
+    x = np.random.default_rng(5).normal(size=(8, 3))
+    rows = spark.createDataFrame([(1, "test", str(i), 2000, 1, *map(float, r)) for i, r in enumerate(x)],
+                                 "fold int, role string, gvkey string, fyear int, label int, a double, b double, c double")
+    learner = SimpleNamespace(coefficients=SimpleNamespace(toArray=lambda: weights), intercept=offset)
+    found = modelling.linear_attribution({1: SimpleNamespace(stages=[learner])}, rows, ["a", "b", "c"], walks=160)
+    got = {(int(r.gvkey), r.feature): r.shap for r in found.collect()}
+    chance = lambda v: 1 / (1 + np.exp(-(offset + v @ weights)))
+    for i, target in enumerate(x):
+        exact = np.zeros(3)
+        for start in x:
+            for order in permutations(range(3)):
+                at = start.copy()
+                for j in order:
+                    before = chance(at)
+                    at[j] = target[j]
+                    exact[j] += (chance(at) - before) / 48
+        assert all(abs(got[i, f] - e) < 0.05 for f, e in zip("abc", exact))
+
+
+def test_features_know_their_amount():
+    names = {"prcc_f_pc": "prcc_f", "prcc_f_lag1_s": "prcc_f", "at_log": "at", "at_lag1_log": "at", "ni_s": "ni"}
+    assert {n: base_amount(n) for n in names} == names
 
 
 def test_representatives_rank_by_information_with_ties_and_missing(spark):
