@@ -191,4 +191,5 @@ def identify(text: Column, model: LanguageModel, spans: bool = True) -> Column:
                         found[words.first + text].append({"start": start, "end": end, "lang": model.languages[lang]})
             yield pd.DataFrame({"lang": langs, "score": shares, "spans": found})
 
-    return identified(text)
+    # Else a filter on the language would run all this a second time, before the filter.
+    return identified.asNondeterministic()(text)

@@ -294,7 +294,8 @@ def cut_out(text: Column, spans: Column, as_text: bool) -> Column:
             out.append(("".join(p.decode("utf-8", "ignore") for p in parts) if as_text else b"".join(parts), removed))
         return pd.DataFrame(out, columns=["kept", "removed"])
 
-    return kept(text, spans)
+    # Else a filter on what is left would cut every text a second time, before the filter.
+    return kept.asNondeterministic()(text, spans)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 400,
