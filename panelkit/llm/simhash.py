@@ -127,9 +127,10 @@ def ties(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [tied(np.asarray(a).view(np.uint64), np.asarray(b).view(np.uint64), distance)
+            found = [np.zeros((2, 0), np.uint64)]
+            found += [tied(np.asarray(a).view(np.uint64), np.asarray(b).view(np.uint64), distance)
                      for a, b in zip(batch["left"], batch["right"])]
-            src, dst = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in zip(*found))
+            src, dst = np.concatenate(found, axis=1)
             yield pd.DataFrame({"src": src.view(np.int64), "dst": dst.view(np.int64)})
 
     return pairs.mapInPandas(verify, "src long, dst long").distinct()
