@@ -1,67 +1,92 @@
 """Document fingerprints from closed syncmers, with DataFrame functions only.
 
-The anchors of a text are its closed syncmers: runs of K words in which the smallest hash of S
-neighbouring words lies at the start or the end of the run. Whether a run is an anchor depends
-on its own words alone, so a passage has the same anchors, in the same order and at the same
-distances, wherever it stands. A fingerprint is the smallest anchor hashes of a text, and the
-likeness of two fingerprints is the share of anchors that the texts have in common.
-
-A text without closed syncmers, such as one of fewer than K words or a null, which counts as
-empty, has one anchor, its own hash.
+The anchors of a text are its closed syncmers: runs of K characters in which the smallest hash
+of S neighbouring characters lies at the start or the end of the run. Whether a run is an
+anchor depends on its own characters alone, so a passage has the same anchors, in the same
+order and at the same distances, wherever it stands. Any 2 * K - S - 1 characters hold at least one.
+
+A fingerprint is all anchors of a text with their positions. Two texts are alike as far as
+their anchors match at a common offset: a passage counts wherever it stands, but passages in
+another order don't count together.
+
+A text without closed syncmers, such as one of fewer than K characters or a null, which counts
+as empty, has one anchor, its own hash.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.session import checkpoint_root
 
-K = 5
-S = 2
+K = 19
+S = 4
 INNER = K - S + 1
-ANCHORS_KEPT = 64
+LOW = (1 << 31) - 1  # the bits of a position
+
+
+def let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for a value that is built, and read from its row, once."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
+def with_syncmers(docs: DataFrame, text: str, out: str) -> DataFrame:
+    """``docs`` and a column of closed syncmers: structs of the position (in characters, from 0) and a 32-bit hash."""
+    short = f"""CASE WHEN octet_length(codes) >= {4 * K}
+        THEN transform(sequence(1, octet_length(codes) - {4 * S - 1}, 4), i -> xxhash64(substring(codes, i, {4 * S})))
+        ELSE CAST(array() AS array<bigint>) END"""
+    first = " AND ".join(f"h <= get(short, i + {k})" for k in range(1, INNER))
+    last = " AND ".join(f"get(short, i + {INNER - 1}) <= {f'get(short, i + {k})' if k else 'h'}" for k in reversed(range(INNER - 1)))
+    closed = f"transform(short, (h, i) -> CASE WHEN i <= size(short) - {INNER} AND (({first}) OR ({last})) THEN i END)"
+    placed = f"""transform(filter({let("short", short, closed)}, i -> i IS NOT NULL), i -> struct(
+        i AS position, shiftrightunsigned(xxhash64(substring(codes, 4 * i + 1, {4 * K})), 32) AS hash))"""
+    # Four bytes for each character, so that a run is found without reading the text before it.
+    return docs.withColumn(out, F.expr(let("codes", f"encode(coalesce(`{text}`, ''), 'UTF-32')", placed)))
+
+
+def or_own_hash(syncmers: Column, text: Column) -> Column:
+    own = F.struct(F.lit(0).alias("position"), F.shiftrightunsigned(F.xxhash64(F.coalesce(text, F.lit(""))), 32).alias("hash"))
+    return F.when(F.size(syncmers) > 0, syncmers).otherwise(F.array(own))
 
 
 def with_anchors(docs: DataFrame, text: str, out: str = "anchors") -> DataFrame:
-    """``docs`` and a column of anchors: structs of the position (in words, from 0) and a 32-bit hash."""
-    # Each array is a column of its own: within another's lambda it would be built for every element.
-    words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\s\p{Z}]+"), lambda w: w != "")
-    found = docs.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
-    runs = lambda array, skip, n: F.slice(array, skip + 1, F.greatest(n, F.lit(0)))
-    short = F.size("_words") - S + 1
-    found = found.withColumn("_short", reduce(
-        lambda a, k: F.zip_with(a, runs("_words", k, short), lambda x, y: F.xxhash64(x, y)), range(1, S), runs("_words", 0, short)))
-    n = F.size("_short") - INNER + 1
-    least = lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y))
-    edge = least(runs("_short", 0, n), runs("_short", INNER - 1, n))
-    middle = reduce(least, [runs("_short", k, n) for k in range(1, INNER - 1)])
-    whole = reduce(lambda a, k: F.zip_with(a, runs("_short", k, n), lambda x, y: F.xxhash64(x, y)),
-                   [*range(S, INNER - 1, S), INNER - 1], runs("_short", 0, n))
-    closed = F.zip_with(F.zip_with(edge, middle, lambda e, m: e <= m), whole, lambda c, h: F.when(c, F.shiftrightunsigned(h, 32)))
-    placed = F.filter(F.transform(closed, lambda h, i: F.struct(i.alias("position"), h.alias("hash"))), lambda a: a.hash.isNotNull())
-    own = F.array(F.struct(F.lit(0).alias("position"), F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), 32).alias("hash")))
-    found = found.withColumn("_placed", placed)
-    return found.withColumn(out, F.when(F.size("_placed") > 0, F.col("_placed")).otherwise(own)).drop("_words", "_short", "_placed")
+    """``docs`` and a column of anchors, in the form of :func:`with_syncmers`."""
+    return with_syncmers(docs, text, "_found").withColumn(out, or_own_hash(F.col("_found"), F.col(text))).drop("_found")
 
 
 def fingerprint(anchors: Column) -> Column:
-    """The smallest different hashes of the anchors."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors, lambda a: a.hash))), 1, ANCHORS_KEPT)
+    """Every anchor as one number: the hash in the upper 32 bits, the position in the lower."""
+    return F.transform(anchors, lambda a: F.shiftleft(a.hash, 32).bitwiseOR(a.position.cast("long")))
 
 
 def as_string(fingerprint: Column) -> Column:
-    return F.array_join(F.transform(fingerprint, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
+    """For each anchor eight hexadecimal digits of the hash and eight of the position."""
+    return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated share, from 0 to 1, of the anchors of two texts that both have."""
-    # The smallest hashes of both together are a random sample of all anchors.
-    sample = F.slice(F.sort_array(F.array_union(a, b)), 1, ANCHORS_KEPT)
-    both = F.size(F.array_intersect(sample, F.array_intersect(a, b))) / F.size(sample)
-    return 2 * both / (1 + both)
+def with_likeness(pairs: DataFrame, a: str, b: str, out: str) -> DataFrame:
+    """``pairs`` and the share, from 0 to 1, of the anchors of two fingerprints that match at a common offset.
+
+    Each hash that both have votes for the offset between its first places; the offset with
+    most votes is taken, the smallest of several. All anchors are then compared at that offset.
+    """
+    # Sorted together, the first place of a hash in ``a`` comes right before its first place in ``b``.
+    found = pairs.withColumn("_both", F.expr(f"sort_array(concat(transform({a}, x -> x ^ {LOW}L), transform({b}, x -> x | {LOW + 1}L)))"))
+    found = found.withColumn("_offset", F.expr(f"""
+        aggregate(
+            sort_array(filter(
+                zip_with(slice(_both, 1, size(_both) - 1), slice(_both, 2, size(_both) - 1), (x, y) ->
+                    CASE WHEN shiftrightunsigned(x ^ y, 31) = 1 THEN (y & {LOW}L) - ((x & {LOW}L) ^ {LOW}L) END),
+                v -> v IS NOT NULL)),
+            struct(CAST(NULL AS bigint) AS last, 0 AS run, 0 AS most, CAST(NULL AS bigint) AS best),
+            (s, v) -> CASE
+                WHEN v <=> s.last AND s.run < s.most THEN struct(v AS last, s.run + 1 AS run, s.most AS most, s.best AS best)
+                WHEN v <=> s.last OR s.most = 0 THEN struct(v AS last, s.run + 1 AS run, s.run + 1 AS most, v AS best)
+                ELSE struct(v AS last, 1 AS run, s.most AS most, s.best AS best) END,
+            s -> s.best)"""))
+    common = F.expr(f"CASE WHEN _offset IS NULL THEN 0 ELSE size(array_intersect({a}, transform({b}, x -> x - _offset))) END")
+    return found.withColumn(out, 2 * common / (F.size(a) + F.size(b))).drop("_both", "_offset")
 
 
 def followers(keys: DataFrame) -> DataFrame:
@@ -85,13 +110,23 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     own = F.coalesce(F.col(text), F.lit(""))
     docs = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(own).alias("content")).alias("key"), own.alias("text"))
-    marked = with_anchors(docs, "text").select("key", "text", fingerprint(F.col("anchors")).alias("mark"))
     sizes = docs.groupBy("key").agg(F.floor(F.max(F.length("text")) / 4).cast("int").alias("cut")).checkpoint()
     order = followers(sizes.select("key")).join(sizes, "key").select(F.col("key").alias("before"), F.col("next").alias("key"), "cut")
-    heads = (marked.join(order, "key").select(F.col("before").alias("key"), F.expr("left(text, cut)").alias("head"),
-                                              F.col("mark").alias("next_mark"), "cut").dropDuplicates(["key"]))
-    edited = marked.join(heads, "key").withColumn("edited", F.concat(F.expr("left(text, length(text) - cut)"), "head"))
-    both = with_anchors(edited, "edited").withColumn("edited_mark", fingerprint(F.col("anchors")))
-    return both.select(F.col("key.id").alias(key), "text", "edited", "mark", "edited_mark",
-                       likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
-                       likeness(F.col("mark"), F.col("next_mark")).alias("near_next"))
+    # Texts are dealt out, not fingerprints, which are larger.
+    nexts = (docs.join(order, "key").select(F.col("before").alias("key"), F.col("text").alias("next_text"), "cut")
+             .dropDuplicates(["key"]))
+    both = docs.join(nexts, "key").withColumn("kept", F.expr("left(text, length(text) - cut)"))
+    both = both.withColumns({"edited": F.expr("concat(kept, left(next_text, cut))"), "n_kept": F.length("kept"),
+                             "rest": F.expr(f"concat(right(kept, {K - 1}), left(next_text, cut))")}).drop("kept", "cut")
+    both = with_syncmers(both, "text", "found")
+    both = with_syncmers(both, "rest", "late")
+    # The kept part has the anchors it had; only runs that reach beyond it are new.
+    edited = F.expr(f"""concat(filter(found, a -> a.position + {K} <= n_kept),
+        transform(late, a -> struct(a.position + greatest(n_kept - {K - 1}, 0) AS position, a.hash AS hash)))""")
+    both = both.withColumn("changed", edited).select(
+        "key", "text", "edited", "next_text", fingerprint(or_own_hash(F.col("found"), F.col("text"))).alias("mark"),
+        fingerprint(or_own_hash(F.col("changed"), F.col("edited"))).alias("edited_mark"))
+    both = with_likeness(both, "mark", "edited_mark", "near_edited")
+    both = with_anchors(both, "next_text", "next").withColumn("next_mark", fingerprint(F.col("next"))).drop("next", "next_text")
+    both = with_likeness(both, "mark", "next_mark", "near_next")
+    return both.select(F.col("key.id").alias(key), "text", "edited", "mark", "edited_mark", "near_edited", "near_next")

@@ -49,7 +49,30 @@ def test_syncmers_do_not_depend_on_what_surrounds_them(spark):
     passage, before, after = made_up_text(rng, 60), made_up_text(rng, 31), made_up_text(rng, 40)
     rows = spark.createDataFrame([(0, passage), (1, f"{before} {passage} {after}")], "n int, text string")
     alone, inside = ({(a.hash, a.position) for a in r.anchors} for r in syncmers.with_anchors(rows, "text").orderBy("n").collect())
-    assert len(alone) > 10 and {(h, p + 31) for h, p in alone} <= inside
+    assert len(alone) > 10 and {(h, p + len(before) + 1) for h, p in alone} <= inside
+
+
+def test_likeness_counts_anchors_at_a_common_offset(spark):
+    rng = random.Random(8)
+    a, b, c = (made_up_text(rng, 900) for _ in range(3))
+    pairs = {"moved": (a, f"{c[:500]} {a}"), "swapped": (f"{a} {b}", f"{b} {a}"), "shared": (f"{a} {b}", f"{c} {a}"),
+             "other": (a, b), "repeats": ("once more " * 300, "once more " * 300), "short": ("abc", "abc")}
+    rows = spark.createDataFrame([(k, x, y) for k, (x, y) in pairs.items()], "name string, x string, y string")
+    marked = syncmers.with_anchors(syncmers.with_anchors(rows, "x", "ax"), "y", "ay").select(
+        "name", syncmers.fingerprint(F.col("ax")).alias("mx"), syncmers.fingerprint(F.col("ay")).alias("my"))
+    near = {r.name: r.near for r in syncmers.with_likeness(marked, "mx", "my", "near").select(F.col("name"), "near").collect()}
+    assert near["moved"] > 0.85 and near["repeats"] == near["short"] == 1 and near["other"] < 0.05
+    assert 0.4 < near["swapped"] < 0.6 and 0.4 < near["shared"] < 0.6
+
+
+def test_edited_texts_have_the_anchors_of_the_whole_text(spark):
+    rng = random.Random(9)
+    texts = [made_up_text(rng, n) for n in (0, 1, 3, 5, 8, 9, 12, 40, 300)] + ["größer 😀 " * 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = syncmers.compare_with_edits(docs).select("doc_id", "text", "edited", "edited_mark", "near_edited")
+    rows = syncmers.with_anchors(found, "edited").withColumn("plain", syncmers.fingerprint(F.col("anchors"))).collect()
+    assert len(rows) == len(texts) and all(r.edited_mark == r.plain for r in rows)
+    assert all(r.near_edited > 0 for r in rows if len(r.text) >= 48)
 
 
 def test_edited_texts(spark):
