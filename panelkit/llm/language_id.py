@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.labels import drawn
 from panelkit.llm.words import Words, mixed, ragged, slices
 
 UNDETERMINED = "und"
@@ -80,12 +81,9 @@ def word_grams(words: Words, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(labelled: DataFrame, text: str, label: str, max_rows: int = 8_000) -> LanguageModel:
-    """Learns from the labelled texts, or from about ``max_rows`` of them, chosen by hash, if there are more."""
+    """Learns from the labelled texts; of a label with more than ``max_rows``, from about so many."""
     labelled = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("text is not null and label is not null")
-    n = labelled.select("label").count()
-    if n > max_rows:
-        share = int(max_rows / n * (1 << 30))
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share)
+    labelled = drawn(labelled, "label", max_rows)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.labels import drawn
 from panelkit.llm.words import slices
 from panelkit.session import checkpoint_root
 
@@ -44,12 +45,10 @@ def buckets(keys: np.ndarray) -> np.ndarray:
 
 
 def train(labelled: DataFrame, text: str, domain: str, max_rows: int = 10_000) -> DomainModel:
-    """Learns from the labelled texts, or from about ``max_rows`` of them, chosen by hash, if there are more."""
+    """Learns from the labelled texts; of a domain with more than ``max_rows``, from about so many."""
     labelled = (labelled.select(F.col(text).alias("text"), F.col(domain).cast("string").alias("domain"))
                 .where("text is not null and domain is not null"))
-    n = labelled.select("domain").count()
-    if n > max_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(max_rows / n * (1 << 30)))
+    labelled = drawn(labelled, "domain", max_rows)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.llm import language_id, sentencepiece_codec
+from panelkit.llm import language_id, mixing, sentencepiece_codec
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +66,13 @@ def test_mixed_text_has_spans(spark):
     assert rows[3].spans == [] and rows[3].score == 0
 
 
+def test_rare_languages_stay_in_the_models(spark):
+    rows = [(f"{ENGLISH} {i}", "en") for i in range(20_000)] + [(GREEK, "el"), (GERMAN, "de")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert language_id.train(docs, "text", "lang", max_rows=50).languages == ["de", "el", "en"]
+    assert mixing.train(docs, "text", "lang", max_rows=50).domains == ["de", "el", "en"]
+
+
 def test_untrained_model_knows_nothing(spark):
     model = language_id.train(labelled(spark).where("false"), "text", "lang")
     assert spark.createDataFrame([(ENGLISH,)], "text string").select(
