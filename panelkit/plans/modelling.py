@@ -26,10 +26,10 @@ from panelkit.operators.dependence import distance_correlation as dcor_table
 from panelkit.operators.dependence import mutual_information as mi_table
 from panelkit.operators.clustering import ward_clusters
 from panelkit.operators.features import zero_fill
-from panelkit.plans.features import base_amount, dictionary_descriptions, feature_matrix
-from panelkit.plans.fundamentals import enriched_panel, model_sample_rows
+from panelkit.plans.features import base_amount, dense_amounts, dictionary_descriptions, feature_matrix
+from panelkit.plans.fundamentals import AMOUNT_COLUMNS, enriched_panel, firm_year_panel, model_sample_rows
 from panelkit.plans.validation import exact_auc, metrics_at, walk_forward_folds
-from panelkit.session import scratch_path
+from panelkit.session import checkpoint_root, scratch_path
 from panelkit.sources.stages import finished_subfolders, input_fingerprint, stored_stage
 from panelkit.sources.tables import Tables
 
@@ -64,6 +64,22 @@ def stored_sample_amounts(spark: SparkSession, root: str, cols=DEPENDENCE_FEATUR
     return stored_stage(spark, "sample_amounts", fp, lambda: sample_amounts(t, cols))
 
 
+def candidate_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """``stored_sample_amounts`` of every amount that the model's features are made from."""
+    cols = dense_amounts(firm_year_panel(Tables(spark, root).annual_funda), list(AMOUNT_COLUMNS))
+    return stored_sample_amounts(spark, root, tuple(cols))
+
+
+def amount_distances(amounts: DataFrame) -> DataFrame:
+    """Distance correlation of every ordered pair of ``candidate_amounts``."""
+    return dcor_table(amounts.select("period", "row_id", "feature", "value"))
+
+
+def amount_information(amounts: DataFrame) -> DataFrame:
+    """What each of ``candidate_amounts`` tells about the rise label."""
+    return mi_table(amounts.select("row_id", "feature", "value", "label"), k=3)
+
+
 def feature_columns(data: DataFrame) -> list[str]:
     return [c for c in data.columns if c not in (*KEYS, "eps_next_change")]
 
@@ -285,9 +301,8 @@ def trial_log_resume(spark: SparkSession, root: str, n_trials: int = 3) -> DataF
 
 
 def feature_groups(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """Features grouped into at most k clusters by Ward linkage over rows of the distance-correlation matrix."""
-    dcor = distance_correlation(spark, root)
-    return ward_clusters(dcor, k)
+    """The model's amounts in at most k clusters, by Ward linkage over rows of the distance-correlation matrix."""
+    return ward_clusters(amount_distances(candidate_amounts(spark, root)), k)
 
 
 def shapley_explain(spark: SparkSession, root: str) -> DataFrame:
@@ -388,7 +403,7 @@ def attribution_dependence(spark: SparkSession, root: str) -> DataFrame:
 
 def group_representatives(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Feature groups with members ranked by information about the rise label, and descriptions."""
-    return representatives(feature_groups(spark, root, k), mutual_information(spark, root),
+    return representatives(feature_groups(spark, root, k), amount_information(candidate_amounts(spark, root)),
                            Tables(spark, root).var_dictionary)
 
 
@@ -417,8 +432,11 @@ def group_count_comparison(spark: SparkSession, root: str, k_min: int = 1, k_max
     logged = search(data, folds, random_trials(n_trials), scratch_path(spark, "trials", fp))
     best = logged.orderBy(F.col("score").desc(), "key").first()
     params = json.loads(best.params) if best else {}
-    dcor = distance_correlation(spark, root)
-    mi = mutual_information(spark, root)
+    amounts = candidate_amounts(spark, root)
+    checkpoint_root(spark)
+    # Both are small and read again for every k.
+    dcor = amount_distances(amounts).checkpoint()
+    mi = amount_information(amounts).checkpoint()
     all_features = feature_columns(data)
     n_grouped = dcor.select("feature_a").distinct().count()
     ks = list(range(max(1, k_min), (k_max or n_grouped) + 1))
@@ -473,7 +491,7 @@ def direction_study(spark: SparkSession, root: str, n_trials: int = 3, k_groups:
     logged = search(data, folds, trials, scratch_path(spark, "trials", fp))
     best = logged.orderBy(F.col("score").desc(), "key").first()
     params = json.loads(best.params) if best else {}
-    reps = representatives(feature_groups(spark, root, k_groups), mutual_information(spark, root))
+    reps = representatives(feature_groups(spark, root, k_groups), amount_information(candidate_amounts(spark, root)))
     chosen_amounts = {r.feature for r in reps.where("representative").select("feature").collect()}
     features = [c for c in feature_columns(data) if base_amount(c) in chosen_amounts] or feature_columns(data)
     preds, _ = fold_predictions(data, folds, params, features)

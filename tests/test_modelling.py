@@ -124,6 +124,12 @@ def test_attribution_spread_matches_brute_force(spark):
         assert r.shap_p10 <= r.shap_p50 <= r.shap_p90
 
 
+def test_every_amount_of_the_model_is_grouped(spark, small):
+    data, _, _ = modelling.modelling_inputs(spark, small)
+    grouped = [r.feature for r in modelling.feature_groups(spark, small).collect()]
+    assert len(grouped) > 4 and sorted(grouped) == sorted({base_amount(c) for c in modelling.feature_columns(data)})
+
+
 def test_group_count_comparison_ranks_counts_by_gain(spark, small):
     rows = modelling.group_count_comparison(spark, small, n_trials=2).collect()
     assert rows[0].label == "all" and rows[0].rank == 0 and rows[0].gain == 0.0
