@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import chat, language_id, mixing, nearest, sentencepiece_codec, simhash, suffix_dedup, syncmers, toxicity, warc
+from panelkit.llm import chat, language_id, lexical, mixing, nearest, sentencepiece_codec, simhash, suffix_dedup, syncmers, toxicity, warc
 from panelkit.llm.batches import bound_batches
 from panelkit.session import scratch_path
 from panelkit.sources.tables import read_table
@@ -118,3 +118,34 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings")
     found = nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), "vec_id", "embedding", top=20)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each text of ``benchmark`` best."""
+    bound_batches(spark)
+    return lexical.ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), top=10)
+
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH words AS (
+  SELECT doc_id, translate(unnest(regexp_extract_all(text, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')),
+                           'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term
+  FROM documents),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
+lengths AS (SELECT doc_id, count(*) AS n FROM words GROUP BY doc_id),
+totals AS (SELECT count(*) AS docs, sum(n)::BIGINT AS terms FROM lengths),
+weights AS (
+  SELECT term, floor(1000 * ln((2 * docs + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS w
+  FROM counts, totals GROUP BY term, docs),
+asked AS (
+  SELECT item_id, translate(unnest(regexp_extract_all(text, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')),
+                            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term
+  FROM benchmark),
+scored AS (
+  SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * (100 - 75 + (75 * n * docs) // terms))))::BIGINT AS score
+  FROM asked JOIN counts USING (term) JOIN lengths USING (doc_id) JOIN weights USING (term), totals
+  GROUP BY item_id, doc_id)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 10
+"""
