@@ -32,12 +32,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from panelkit.llm.words import ragged
+from panelkit.llm.words import pieces, ragged
 from panelkit.session import checkpoint_root
 
-# Bytes of the query texts of a block, and of a text that is split into terms at once.
+# Bytes of the terms of a block of queries.
 BLOCK_BYTES = 4_000_000
-PIECE_BYTES = 1_000_000
 # Pairs of document and term in a shard, about.
 SHARD_ENTRIES = 2_000_000
 # Entries of each list that a search reads first; every step reads twice as many.
@@ -48,14 +47,9 @@ BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122
 
 def term_counts(text: str | None) -> Counter[bytes]:
     """How often a text has each term."""
-    data = (text or "").encode("utf-8", "surrogatepass").translate(BYTES)
     found: Counter[bytes] = Counter()
-    start = 0
-    while start < len(data):
-        stop = data.find(b" ", start + PIECE_BYTES)
-        stop = stop if stop >= 0 else len(data)
-        found.update(data[start:stop].split())
-        start = stop
+    for piece in pieces((text or "").encode("utf-8", "surrogatepass").translate(BYTES)):
+        found.update(piece.split())
     return found
 
 

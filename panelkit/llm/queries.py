@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import chat, language_id, lexical, mixing, nearest, sentencepiece_codec, simhash, suffix_dedup, syncmers, toxicity, warc
+from panelkit.llm import chat, language_id, lexical, mixing, nearest, quality, sentencepiece_codec, simhash, suffix_dedup, syncmers, toxicity, warc
 from panelkit.llm.batches import bound_batches
 from panelkit.session import scratch_path
 from panelkit.sources.tables import read_table
@@ -126,6 +126,15 @@ def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     return lexical.ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), top=10)
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; every fifth fold is held out from the texts known to be good."""
+    bound_batches(spark)
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    good = read_table(spark, root, "labels").where(~held_out).groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    rated = quality.rate(read_table(spark, root, "documents"), good)
+    return rated.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 BENCHMARK_MATCHES_SQL = r"""
 WITH words AS (
   SELECT doc_id, translate(unnest(regexp_extract_all(text, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')),

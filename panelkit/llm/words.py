@@ -13,6 +13,8 @@ import numpy as np
 
 # Characters worked on at once; a longer text is a slice by itself.
 SLICE_CHARS = 250_000
+# Bytes of a long text that are split into words at once.
+PIECE_BYTES = 1_000_000
 ODD = 0x9E3779B97F4A7C15
 ODD_INVERSE = pow(ODD, -1, 1 << 64)
 
@@ -53,6 +55,16 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def pieces(data: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """A text in pieces of about ``size`` bytes, cut before a space, so that no word is cut."""
+    start = 0
+    while start < len(data):
+        stop = data.find(b" ", start + size)
+        stop = stop if stop >= 0 else len(data)
+        yield data[start:stop]
+        start = stop
+
+
 @dataclass
 class Words:
     """The words of consecutive texts ``first`` .. ``first + n_texts - 1`` of a batch."""
