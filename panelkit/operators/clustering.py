@@ -10,47 +10,55 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 
-def ward_labels(points: np.ndarray, k: int) -> list[int]:
-    """Agglomerative Ward clustering of the rows of ``points`` into at most ``k`` clusters.
+def ward_merges(points: np.ndarray) -> list[tuple[int, int]]:
+    """The merges of agglomerative Ward clustering of the rows of ``points``, first to last.
 
-    Merges the pair of clusters whose union raises the within-cluster sum of squares
-    least (Lance-Williams update); clusters are numbered 0, 1, ... by first member.
+    Each merges the pair of clusters whose union raises the within-cluster sum of squares
+    least. A cluster goes by its first member, and the second of a pair joins the first.
     """
-    n = len(points)
-    clusters = {i: [i] for i in range(n)}
-    sizes = {i: 1 for i in range(n)}
-    cent = {i: points[i].astype(float) for i in range(n)}
-    while len(clusters) > max(1, k):
-        best = None
-        keys = sorted(clusters)
-        for ai, a in enumerate(keys):
-            for b in keys[ai + 1:]:
-                na, nb = sizes[a], sizes[b]
-                cost = na * nb / (na + nb) * float(np.sum((cent[a] - cent[b]) ** 2))
-                if best is None or cost < best[0]:
-                    best = (cost, a, b)
-        _, a, b = best
-        na, nb = sizes[a], sizes[b]
-        cent[a] = (na * cent[a] + nb * cent[b]) / (na + nb)
-        sizes[a] = na + nb
-        clusters[a] = clusters[a] + clusters.pop(b)
-        del sizes[b], cent[b]
-    labels = [0] * n
-    for number, key in enumerate(sorted(clusters, key=lambda c: min(clusters[c]))):
-        for i in clusters[key]:
-            labels[i] = number
-    return labels
+    centre = {i: p.astype(float) for i, p in enumerate(points)}
+    size = dict.fromkeys(centre, 1)
+    merges = []
+    while len(centre) > 1:
+        keys = sorted(centre)
+        _, a, b = min((size[a] * size[b] / (size[a] + size[b]) * float(np.sum((centre[a] - centre[b]) ** 2)), a, b)
+                      for n, a in enumerate(keys) for b in keys[n + 1:])
+        centre[a] = (size[a] * centre[a] + size[b] * centre[b]) / (size[a] + size[b])
+        size[a] += size[b]
+        del centre[b], size[b]
+        merges.append((a, b))
+    return merges
 
 
-def ward_clusters(pairs: DataFrame, k: int, a: str = "feature_a", b: str = "feature_b",
-                  value: str = "dcor") -> DataFrame:
-    """(feature, cluster): features grouped by Ward linkage over their rows of the pair table (diagonal 1)."""
+def cut_merges(merges: list[tuple[int, int]], k: int) -> list[int]:
+    """The cluster of each row if merging stops at ``k`` clusters; clusters are numbered by first member."""
+    first = list(range(len(merges) + 1))
+    for a, b in merges[: max(len(first) - max(k, 1), 0)]:
+        first = [a if f == b else f for f in first]
+    number = {f: n for n, f in enumerate(sorted(set(first)))}
+    return [number[f] for f in first]
+
+
+def ward_labels(points: np.ndarray, k: int) -> list[int]:
+    """Ward clustering of the rows of ``points`` into at most ``k`` clusters."""
+    return cut_merges(ward_merges(points), k) if len(points) else []
+
+
+def pair_matrix(pairs: DataFrame, a: str = "feature_a", b: str = "feature_b", value: str = "dcor") -> tuple[list[str], np.ndarray]:
+    """The features of a pair table in order, and their values as a matrix with 1 on its diagonal."""
     rows = pairs.select(a, b, value).collect()
     names = sorted({r[0] for r in rows} | {r[1] for r in rows})
     index = {f: i for i, f in enumerate(names)}
     m = np.eye(len(names))
     for x, y, v in rows:
         m[index[x], index[y]] = v
+    return names, m
+
+
+def ward_clusters(pairs: DataFrame, k: int, a: str = "feature_a", b: str = "feature_b",
+                  value: str = "dcor") -> DataFrame:
+    """(feature, cluster): features grouped by Ward linkage over their rows of the pair table (diagonal 1)."""
+    names, m = pair_matrix(pairs, a, b, value)
     labels = ward_labels(m, k)
     spark = pairs.sparkSession
     return spark.createDataFrame([(f, int(c)) for f, c in zip(names, labels)], "feature string, cluster int")

@@ -1,4 +1,4 @@
-"""The next-year EPS direction model: dependence between features, walk-forward fits, tuning and attribution.
+"""The next-year EPS direction model: dependence between features, walk-forward fits and tuning.
 
 Models are Spark ML pipelines fitted once per walk-forward fold on that fold's training
 periods; each fit is a distributed job over the fold's rows. Parameter search keeps a
@@ -70,14 +70,18 @@ def candidate_amounts(spark: SparkSession, root: str) -> DataFrame:
     return stored_sample_amounts(spark, root, tuple(cols))
 
 
-def amount_distances(amounts: DataFrame) -> DataFrame:
-    """Distance correlation of every ordered pair of ``candidate_amounts``."""
-    return dcor_table(amounts.select("period", "row_id", "feature", "value"))
+def amount_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Distance correlation of every ordered pair of ``candidate_amounts``, computed once and stored."""
+    amounts = candidate_amounts(spark, root)
+    return stored_stage(spark, "amount_distances", input_fingerprint(spark, [amounts], {"v": 1}),
+                        lambda: dcor_table(amounts.select("period", "row_id", "feature", "value")))
 
 
-def amount_information(amounts: DataFrame) -> DataFrame:
-    """What each of ``candidate_amounts`` tells about the rise label."""
-    return mi_table(amounts.select("row_id", "feature", "value", "label"), k=3)
+def amount_information(spark: SparkSession, root: str) -> DataFrame:
+    """What each of ``candidate_amounts`` tells about the rise label, computed once and stored."""
+    amounts = candidate_amounts(spark, root)
+    return stored_stage(spark, "amount_information", input_fingerprint(spark, [amounts], {"v": 1}),
+                        lambda: mi_table(amounts.select("row_id", "feature", "value", "label"), k=3))
 
 
 def feature_columns(data: DataFrame) -> list[str]:
@@ -220,47 +224,6 @@ def modelling_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     return data, folds, fp
 
 
-def linear_attribution(models: dict, rows: DataFrame, features: list[str], walks: int = 16, seed: int = 7) -> DataFrame:
-    """Per fold, test row and feature, the Shapley value of the probability for logistic fold models.
-
-    Each of ``walks`` seeded walks starts at another test row of the fold, turns its features
-    into the explained row's one by one in a random order, and credits every feature with the
-    change in probability. Walks come in pairs of an order and its reverse. The mean over all
-    walks adds up to the row's probability less the mean probability of the starting rows.
-    ``rows`` holds (fold, role, ...) rows of every fold; weights and starting rows make one
-    row per fold, joined by broadcast.
-    """
-    spark = rows.sparkSession
-    coef = spark.createDataFrame(
-        [(int(f), [float(w) for w in m.stages[-1].coefficients.toArray()], float(m.stages[-1].intercept))
-         for f, m in models.items()], "fold int, w array<double>, b double")
-    x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
-    test = rows.where(F.col("role") == "test").select(
-        F.col("fold").cast("int").alias("fold"), "gvkey", "fyear", "label", x.alias("x"))
-    pick = Window.partitionBy("fold").orderBy(F.xxhash64("gvkey", "fyear", F.lit(seed)), "gvkey", "fyear")
-    starts = (test.withColumn("_n", F.row_number().over(pick)).where(F.col("_n") <= walks // 2)
-              .groupBy("fold").agg(F.sort_array(F.collect_list(F.struct("_n", "x"))).alias("starts")))
-    rng = random.Random(seed)
-    orders = []
-    for _ in range(walks // 2):
-        order = rng.sample(range(len(features)), len(features))
-        orders += [order, order[::-1]]
-    plan = F.array(*[F.struct(F.lit(k // 2).alias("start"), F.expr(f"array({','.join(map(str, o))})").alias("order"))
-                     for k, o in enumerate(orders)])
-    t = test.join(F.broadcast(coef.join(starts, "fold")), "fold").select("*", F.explode(plan).alias("walk"))
-    # A fold with few test rows uses them in turn.
-    t = t.withColumn("z", F.expr("starts[walk.start % size(starts)].x"))
-    t = t.withColumn("step", F.expr("transform(walk.order, j -> w[j] * (x[j] - z[j]))"))
-    t = t.withColumn("from", F.expr("b + aggregate(zip_with(w, z, (a, v) -> a * v), 0D, (s, v) -> s + v)"))
-    t = t.withColumn("path", F.expr("""aggregate(step, array(`from`), (path, s) -> array_append(path, element_at(path, -1) + s))"""))
-    t = t.withColumn("p", F.expr("transform(path, s -> 1 / (1 + exp(-s)))"))
-    names = F.array(*[F.lit(c) for c in features])
-    gain = F.expr("transform(walk.order, (j, i) -> struct(j AS feature, p[i + 1] - p[i] AS gain))")
-    t = t.select("fold", "gvkey", "fyear", "label", "x", F.explode(gain).alias("g"))
-    return t.groupBy("fold", "gvkey", "fyear", "label", F.get(names, F.col("g.feature")).alias("feature"),
-                     F.get("x", F.col("g.feature")).alias("value")).agg(F.avg("g.gain").alias("shap"))
-
-
 # ----------------------------------------------------------------------------------------
 # Queries over a data folder.
 # ----------------------------------------------------------------------------------------
@@ -302,16 +265,7 @@ def trial_log_resume(spark: SparkSession, root: str, n_trials: int = 3) -> DataF
 
 def feature_groups(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The model's amounts in at most k clusters, by Ward linkage over rows of the distance-correlation matrix."""
-    return ward_clusters(amount_distances(candidate_amounts(spark, root)), k)
-
-
-def shapley_explain(spark: SparkSession, root: str) -> DataFrame:
-    """Per fold, test row and feature: attribution of the fold model's rise probability."""
-    data, folds, _ = modelling_inputs(spark, root)
-    features = feature_columns(data)
-    _, models = fold_predictions(data, folds)
-    rows = data.join(F.broadcast(folds.select("fold", "role", "period")), "period")
-    return linear_attribution(models, rows, features)
+    return ward_clusters(amount_distances(spark, root), k)
 
 
 def importance_table(shap: DataFrame, top: int = 5) -> DataFrame:
@@ -326,11 +280,6 @@ def importance_table(shap: DataFrame, top: int = 5) -> DataFrame:
                                                               "top")
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Mean absolute attribution per feature and true class, per fold and overall, flagging the top five."""
-    return importance_table(shapley_explain(spark, root))
-
-
 def representatives(groups: DataFrame, mi: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """Each group's members ranked by mutual information, the first flagged as representative.
 
@@ -396,71 +345,12 @@ def attribution_pairs(shap: DataFrame, top: int = 5, tail: float = 0.01) -> Data
     return pairs.select("fold", "gvkey", "fyear", "feature_a", "feature_b", "shap_a", "value_a", "value_b")
 
 
-def attribution_dependence(spark: SparkSession, root: str) -> DataFrame:
-    """For the five most important features, each one's attribution against its own and each other's values."""
-    return attribution_pairs(shapley_explain(spark, root))
-
-
 def group_representatives(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Feature groups with members ranked by information about the rise label, and descriptions."""
-    return representatives(feature_groups(spark, root, k), amount_information(candidate_amounts(spark, root)),
+    return representatives(feature_groups(spark, root, k), amount_information(spark, root),
                            Tables(spark, root).var_dictionary)
 
 
-def attribution_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Per feature and value decile, the spread of its attributions over every fold's test rows."""
-    return attribution_spread(shapley_explain(spark, root))
-
-
-def mean_valid_auc(data: DataFrame, folds: DataFrame, params: dict, features: list[str]) -> float:
-    """Mean over folds of the validation AUC of models fitted on ``features``."""
-    preds, _ = fold_predictions(data, folds, params, features)
-    return exact_auc(preds.where(F.col("role") == "valid")).agg(F.avg("auc")).first()[0]
-
-
-def group_count_comparison(spark: SparkSession, root: str, k_min: int = 1, k_max: int | None = None,
-                           n_trials: int = 3) -> DataFrame:
-    """For each group count k, the validation score of a model on each group's representative.
-
-    The tuned parameters come from the search's trial log. For every k in ``k_min`` ..
-    ``k_max`` (default: the number of grouped features) the features are grouped by Ward
-    linkage, each group keeps its most informative member, and the walk-forward models
-    are refitted on the lag, change and scaled columns derived from those members. Rows:
-    the all-features baseline first (rank 0), then the counts ranked by gain over it.
-    """
-    data, folds, fp = modelling_inputs(spark, root)
-    logged = search(data, folds, random_trials(n_trials), scratch_path(spark, "trials", fp))
-    best = logged.orderBy(F.col("score").desc(), "key").first()
-    params = json.loads(best.params) if best else {}
-    amounts = candidate_amounts(spark, root)
-    checkpoint_root(spark)
-    # Both are small and read again for every k.
-    dcor = amount_distances(amounts).checkpoint()
-    mi = amount_information(amounts).checkpoint()
-    all_features = feature_columns(data)
-    n_grouped = dcor.select("feature_a").distinct().count()
-    ks = list(range(max(1, k_min), (k_max or n_grouped) + 1))
-
-    def subset(k: int) -> list[str]:
-        reps = representatives(ward_clusters(dcor, k), mi).where("representative").select("feature").collect()
-        chosen = {r.feature for r in reps}
-        return [c for c in all_features if base_amount(c) in chosen]
-
-    subsets = [("all", None, all_features)] + [(f"k={k}", k, subset(k)) for k in ks]
-    with ThreadPoolExecutor(max_workers=max(1, min(TRIAL_PARALLELISM, len(subsets)))) as pool:
-        scores = list(pool.map(lambda item: mean_valid_auc(data, folds, params, item[2]) if item[2] else None,
-                               subsets))
-    baseline = scores[0]
-    rows = [(label, k, len(feats), ",".join(feats), score,
-             None if score is None or baseline is None else float(score - baseline))
-            for (label, k, feats), score in zip(subsets, scores)]
-    out = spark.createDataFrame(rows, "label string, k int, n_features int, features string, mean_valid_auc double, "
-                                      "gain double")
-    w = Window.orderBy(F.col("gain").desc_nulls_last(), "k")
-    ranked_counts = out.where(F.col("k").isNotNull()).withColumn("rank", F.row_number().over(w))
-    return out.where(F.col("k").isNull()).withColumn("rank", F.lit(0)).unionByName(ranked_counts)
-
-
 LEARNERS = ("logistic", "forest", "boosting")
 
 
@@ -478,23 +368,3 @@ def learner_comparison(spark: SparkSession, root: str) -> DataFrame:
     both = reduce(DataFrame.unionByName, parts)
     return both.groupBy("learner").pivot("role", ["valid", "test"]).agg(F.first("auc")).select(
         "learner", F.col("valid").alias("mean_valid_auc"), F.col("test").alias("mean_test_auc"))
-
-
-def direction_study(spark: SparkSession, root: str, n_trials: int = 3, k_groups: int = 3) -> DataFrame:
-    """The whole study: tune on folds, keep each feature group's most informative member, refit, explain.
-
-    Returns per fold and role the metrics of the refitted model at threshold 0.5, with
-    the chosen parameters and features.
-    """
-    data, folds, fp = modelling_inputs(spark, root)
-    trials = random_trials(n_trials)
-    logged = search(data, folds, trials, scratch_path(spark, "trials", fp))
-    best = logged.orderBy(F.col("score").desc(), "key").first()
-    params = json.loads(best.params) if best else {}
-    reps = representatives(feature_groups(spark, root, k_groups), amount_information(candidate_amounts(spark, root)))
-    chosen_amounts = {r.feature for r in reps.where("representative").select("feature").collect()}
-    features = [c for c in feature_columns(data) if base_amount(c) in chosen_amounts] or feature_columns(data)
-    preds, _ = fold_predictions(data, folds, params, features)
-    metrics = metrics_at(preds, F.lit(0.5))
-    return metrics.withColumns({"params": F.lit(json.dumps(params, sort_keys=True)),
-                                "features": F.lit(",".join(features))})

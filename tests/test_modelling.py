@@ -1,11 +1,7 @@
-"""Walk-forward fits, the resumable trial log, attribution and the whole study on the small tables."""
+"""Walk-forward fits, the resumable trial log and tables of attributions on the small tables."""
 
 from __future__ import annotations
 
-from itertools import permutations
-from types import SimpleNamespace
-
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,49 +29,6 @@ def test_trial_log_keeps_one_row_per_parameter_set(spark, small):
     assert sorted((r.key, r.finished_at) for r in again) == sorted((r.key, r.finished_at) for r in log)
 
 
-def test_attribution_adds_up_to_probability_change(spark, small):
-    shap = modelling.shapley_explain(spark, small)
-    assert shap.count() > 0
-    imp = modelling.importance_table(shap).where("fold = -1 AND top").collect()
-    assert all(r.rank <= 5 for r in imp)
-
-
-def test_attributions_sum_to_probability_less_the_starting_rows(spark, small):
-    data, folds, _ = modelling.modelling_inputs(spark, small)
-    features = modelling.feature_columns(data)
-    preds, models = modelling.fold_predictions(data, folds)
-    rows = data.join(F.broadcast(folds.select("fold", "role", "period")), "period")
-    shap = modelling.linear_attribution(models, rows, features)
-    sums = {(r.fold, r.gvkey, r.fyear): r.s for r in
-            shap.groupBy("fold", "gvkey", "fyear").agg(F.sum("shap").alias("s")).collect()}
-    scores = {(r.fold, r.gvkey, r.fyear): r.score for r in preds.where("role = 'test'").collect()}
-    assert sums and set(sums) == set(scores)
-    for f in models:
-        starts = [scores[k] - sums[k] for k in sums if k[0] == f]
-        assert not starts or (max(starts) - min(starts) < 1e-6 and 0 < starts[0] < 1)
-
-
-def test_attributions_match_full_enumeration(spark):
-    weights, offset = np.array([3.0, -2.0, 1.5]), -0.5
-    x = np.random.default_rng(5).normal(size=(8, 3))
-    rows = spark.createDataFrame([(1, "test", str(i), 2000, 1, *map(float, r)) for i, r in enumerate(x)],
-                                 "fold int, role string, gvkey string, fyear int, label int, a double, b double, c double")
-    learner = SimpleNamespace(coefficients=SimpleNamespace(toArray=lambda: weights), intercept=offset)
-    found = modelling.linear_attribution({1: SimpleNamespace(stages=[learner])}, rows, ["a", "b", "c"], walks=160)
-    got = {(int(r.gvkey), r.feature): r.shap for r in found.collect()}
-    chance = lambda v: 1 / (1 + np.exp(-(offset + v @ weights)))
-    for i, target in enumerate(x):
-        exact = np.zeros(3)
-        for start in x:
-            for order in permutations(range(3)):
-                at = start.copy()
-                for j in order:
-                    before = chance(at)
-                    at[j] = target[j]
-                    exact[j] += (chance(at) - before) / 48
-        assert all(abs(got[i, f] - e) < 0.05 for f, e in zip("abc", exact))
-
-
 def test_features_know_their_amount():
     names = {"prcc_f_pc": "prcc_f", "prcc_f_lag1_s": "prcc_f", "at_log": "at", "at_lag1_log": "at", "ni_s": "ni"}
     assert {n: base_amount(n) for n in names} == names
@@ -130,19 +83,6 @@ def test_every_amount_of_the_model_is_grouped(spark, small):
     assert len(grouped) > 4 and sorted(grouped) == sorted({base_amount(c) for c in modelling.feature_columns(data)})
 
 
-def test_group_count_comparison_ranks_counts_by_gain(spark, small):
-    rows = modelling.group_count_comparison(spark, small, n_trials=2).collect()
-    assert rows[0].label == "all" and rows[0].rank == 0 and rows[0].gain == 0.0
-    counts = sorted(rows[1:], key=lambda r: r.rank)
-    assert [r.rank for r in counts] == list(range(1, len(counts) + 1))
-    assert [r.k for r in sorted(counts, key=lambda r: r.k)] == list(range(1, len(counts) + 1))
-    gains = [r.gain for r in counts]
-    assert gains == sorted(gains, reverse=True)
-    for r in counts:
-        assert 0 < r.n_features <= rows[0].n_features
-        assert abs(r.gain - (r.mean_valid_auc - rows[0].mean_valid_auc)) < 1e-12
-
-
 def test_balanced_weights_give_each_class_half_the_total(spark):
     train = spark.createDataFrame([(1.0,), (0.0,), (0.0,), (0.0,), (1.0,), (0.0,), (0.0,)], "label double")
     got = modelling.balanced_weights(train).groupBy("label").agg(F.sum("weight").alias("w")).collect()
