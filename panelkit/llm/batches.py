@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
-# Spark's own default of 10,000 long texts takes hundreds of megabytes in every worker.
-MOST_ROWS = 1_000
+# Spark's own default of 10,000 long texts takes hundreds of megabytes in every worker, and 1,000 still 60 more than this.
+MOST_ROWS = 250
 
 
 def bound_batches(spark: SparkSession) -> None:

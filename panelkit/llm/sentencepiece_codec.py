@@ -4,8 +4,8 @@ A text is cut between characters that no piece holds side by side, so no merge c
 cut. Each different chunk of a batch is then encoded with a score-ordered agenda of its
 adjacent symbol pairs: the best-scored pair merges first, the leftmost among equals. The
 short chunks of a batch advance together, one merge each a step, in numpy; a long chunk has
-a heap of its own. In every Arrow batch each ``CHECK_EVERY``-th text is also encoded by the
-sentencepiece library, and the job fails if the two differ.
+a heap of its own. Every text of an Arrow batch is also encoded by the sentencepiece library,
+and the job fails if the two differ.
 
 Token ids are stored as little-endian unsigned 32-bit integers in a binary column, four
 bytes a token. A null or empty text has only the begin and end ids, and decodes to "".
@@ -22,11 +22,10 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHECK_EVERY = 16
 # Encoded chunks that a worker keeps for later texts; it starts afresh when there are more.
 KEPT_CHUNKS = 400_000
 # Characters of text worked on at once, and the longest chunk that advances with others.
-SLICE_CHARS = 500_000
+SLICE_CHARS = 250_000
 SHORT = 24
 NEVER = np.iinfo(np.int32).max
 ODD = 0x9E3779B97F4A7C15
@@ -251,9 +250,9 @@ class Codec:
                 plain.append(text)
                 size += len(text)
         flush()
-        for k in range(0, len(texts), CHECK_EVERY):
-            if self.library.encode(texts[k] or "") != np.frombuffer(out[k], "<u4").tolist():
-                raise ValueError(f"ids differ from the sentencepiece library's for the text {texts[k][:200]!r}")
+        for text, ids in zip(texts, out):
+            if text and self.library.encode(text) != np.frombuffer(ids, "<u4").tolist():
+                raise ValueError(f"ids differ from the sentencepiece library's for the text {text[:200]!r}")
         return [begin + ids + end for ids in out]
 
     def decode(self, ids: list[bytes | None]) -> list[str]:
