@@ -198,3 +198,26 @@ def forward_fill_split(df: DataFrame, entity: str, bucket: Column, order: Sequen
     out = out.join(carry, [entity, "_bucket"], "left")
     out = out.withColumns({f"{c}{suffix}": F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}")) for c in cols})
     return out.drop("_bucket", *[f"_in_{c}" for c in cols], *[f"_carry_{c}" for c in cols])
+
+
+def best_before(asks: DataFrame, events: DataFrame, entity: str, time: str, best: Sequence[str]) -> DataFrame:
+    """``asks`` with the largest value of each ``best`` column among the entity's events strictly before the ask's time.
+
+    A struct that begins with a time gives the latest record known by then. Both sides are
+    merged into one time line, which is scanned month by month; what earlier months hold is carried
+    over from a summary with a row for each month. So no entity's history has to fit in one task,
+    and no pair of ask and event is formed. NULL where there is no event.
+    """
+    own = [c for c in asks.columns if c not in (entity, time)]
+    nothing = {c: F.lit(None).cast(events.schema[c].dataType) for c in best}
+    asked = asks.select(entity, time, F.struct(*own).alias("_ask"), *[v.alias(c) for c, v in nothing.items()], F.lit(False).alias("_event"))
+    known = events.select(entity, time, F.lit(None).cast(asked.schema["_ask"].dataType).alias("_ask"), *best, F.lit(True).alias("_event"))
+    line = asked.unionByName(known).withColumn("_month", F.trunc(F.col(time).cast("date"), "month"))
+    # At the same time asks come first, so that they don't see the event.
+    inside = Window.partitionBy(entity, "_month").orderBy(time, "_event").rowsBetween(Window.unboundedPreceding, 0)
+    line = line.withColumns({f"_in_{c}": F.max(c).over(inside) for c in best}).where(~F.col("_event"))
+    months = known.unionByName(asked).groupBy(entity, F.trunc(F.col(time).cast("date"), "month").alias("_month")).agg(*[F.max(c).alias(c) for c in best])
+    earlier = Window.partitionBy(entity).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(entity, "_month", *[F.max(c).over(earlier).alias(f"_before_{c}") for c in best])
+    return line.join(months, [entity, "_month"]).select(
+        entity, time, *[F.col("_ask")[c].alias(c) for c in own], *[F.greatest(f"_in_{c}", f"_before_{c}").alias(c) for c in best])

@@ -299,3 +299,45 @@ def span_distribution(df: DataFrame, entity: str, time: str, skip_first: bool =
     spans = attach_one_row(spans, kept).withColumn("kept_share", F.col("_kept") / F.col("_all"))
     return spans.select(F.col("start").cast("int"), F.col("end").cast("int"), "n", "share", "length", "keep",
                         "kept_share")
+
+
+FULL_PROFILE = ("distinct long, infinite long, zeros long, blank long, min double, max double, mean double, std double, total double, "
+                "median double, p01 double, p05 double, p95 double, p99 double, first_date date, last_date date, median_date date, top string")
+BOOLEAN_STATISTICS = ("zeros", "mean", "std", "total", "median", "p01", "p05", "p95", "p99")
+
+
+def full_profile(df: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
+    """One row per column with the statistics that suit its type; all others are NULL.
+
+    Numbers and booleans (true is 1) are profiled together, so that a table needs one pass for
+    them, one for its text and one for its dates. A column without values still has its counts.
+    """
+    spark = df.sparkSession
+    kinds = [(f.name, n, "boolean" if isinstance(f.dataType, T.BooleanType) else kind)
+             for f, (_, n, kind) in zip(df.schema.fields, column_kinds(df))]
+    of = {kind: [c for c, _, k in kinds if k == kind] for kind in ("numeric", "boolean", "text", "date")}
+    parts = []
+    if of["numeric"] or of["boolean"]:
+        numbers = profile_numeric(df.withColumns({c: F.col(c).cast("double") for c in of["boolean"]}), of["numeric"] + of["boolean"])
+        known = ~F.col("variable").isin(of["boolean"])
+        parts.append(numbers.select("variable", "missing", *[
+            c if c in BOOLEAN_STATISTICS else F.when(known, F.col(c)).alias(c) for c in numbers.columns if c not in ("variable", "missing", "rows")]))
+    if of["text"]:
+        parts.append(profile_categorical(df, of["text"]).drop("rows"))
+    if of["date"]:
+        parts.append(profile_dates(df, of["date"]).select(
+            "variable", "missing", "distinct", F.col("min").alias("first_date"), F.col("max").alias("last_date"), F.col("median").alias("median_date")))
+    stats = spark.createDataFrame([], f"variable string, missing long, {FULL_PROFILE}")
+    for part in parts:
+        stats = stats.unionByName(part, allowMissingColumns=True)
+    meta = spark.createDataFrame(kinds, "variable string, position int, kind string").join(df.agg(F.count("*").alias("rows")))
+    out = meta.join(stats, "variable", "left")
+    counts = {"missing": F.lit(True), "distinct": F.col("kind") != "boolean", "infinite": F.col("kind") == "numeric",
+              "zeros": F.col("kind").isin("numeric", "boolean"), "blank": F.col("kind") == "text"}
+    out = out.withColumns({c: F.when(F.col(c).isNull() & where, F.lit(0)).otherwise(F.col(c)) for c, where in counts.items()})
+    if dictionary is None:
+        dictionary = spark.createDataFrame([], "variable_name string, description string")
+    names = dictionary.groupBy(F.lower("variable_name").alias("_key")).agg(F.min("description").alias("description"))
+    out = out.join(F.broadcast(names), F.lower("variable") == F.col("_key"), "left").withColumn("description", F.coalesce("description", F.lit("")))
+    fields = [f.split()[0] for f in FULL_PROFILE.split(", ")]
+    return out.select("variable", "position", "kind", "rows", "missing", *fields, "description")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.features import (
+    clip_bounds,
     log10_of,
     magnitude_scale,
     percent_changes,
@@ -21,7 +22,7 @@ from panelkit.operators.features import (
     zero_shares,
 )
 from panelkit.operators.panel import add_lags
-from panelkit.operators.profile import numeric_columns
+from panelkit.operators.profile import attach_one_row, numeric_columns
 from panelkit.plans.fundamentals import (
     AMOUNT_COLUMNS,
     FIRM_YEAR_PANEL_CTE,
@@ -128,35 +129,67 @@ def dense_amounts(panel: DataFrame, cols, threshold: float = 0.3) -> list[str]:
     return [c for c in cols if c not in sparse]
 
 
-def feature_matrix(spark: SparkSession, root: str, cols=AMOUNT_COLUMNS, tail: float = 0.01) -> DataFrame:
-    """The model dataset: labelled firm-years of the model sample with scaled features.
+def feature_names(cols) -> list[str]:
+    others = [c for c in cols if c != "at"]
+    return ([f"{c}_pc" for c in cols] + [f"{c}_s" for c in others] + [f"{c}_lag1_s" for c in others]
+            + ["at_log", "at_lag1_log"])
+
+
+def feature_rows(t: Tables, cols, keep=()) -> DataFrame:
+    """Firm-years with assets and a matched filing, with unclipped features.
 
-    Amounts that are mostly zero are left out. Per other amount v (zero-filled): v_pc (change from the previous panel row), v_s (v over
-    assets), v_lag1_s (previous v over previous assets), at_log and at_lag1_log; each
-    feature is then clipped to its exact 1% order statistics over the sample and
-    divided by the power of ten above its largest magnitude.
+    Per amount v (zero-filled): v_pc (change from the previous panel row), v_s (v over assets), v_lag1_s
+    (previous v over previous assets), at_log and at_lag1_log. ``keep`` names further panel columns.
     """
-    t = Tables(spark, root)
-    cols = dense_amounts(firm_year_panel(t.annual_funda), list(cols))
     panel = runs_and_lags(eps_change_target(firm_year_panel(t.annual_funda)))
     panel = attach_filings(panel, t.sec_submissions, t.firm_links)
     lagged = with_lags(panel, cols)
     lagged = percent_changes(lagged, cols)
-    sample = lagged.where(F.col("in_sample") & F.col("archive_year").isNotNull() & (F.col("at") > 0))
+    rows = lagged.where(F.col("archive_year").isNotNull() & (F.col("at") > 0))
     others = [c for c in cols if c != "at"]
-    feats = ratio_to(sample, others, "at", suffix="_s")
+    feats = ratio_to(rows, others, "at", suffix="_s")
     feats = ratio_to(feats, [f"{c}_lag1" for c in others], "at_lag1", suffix="_s")
     feats = log10_of(feats, ["at", "at_lag1"], suffix="_log")
-    names = ([f"{c}_pc" for c in cols] + [f"{c}_s" for c in others] + [f"{c}_lag1_s" for c in others]
-             + ["at_log", "at_lag1_log"])
-    base = feats.select(ENTITY, TIME, F.col("archive_year").cast("int").alias("period"), "label",
-                        "eps_next_change", *names)
+    return feats.select(ENTITY, TIME, F.col("archive_year").cast("int").alias("period"), "label", "eps_next_change", "in_sample",
+                        *keep, *feature_names(cols))
+
+
+def model_amounts(t: Tables, cols=AMOUNT_COLUMNS) -> list[str]:
+    """The amounts that features are made from: those that are not mostly zero."""
+    return dense_amounts(firm_year_panel(t.annual_funda), list(cols))
+
+
+def feature_matrix(spark: SparkSession, root: str, cols=AMOUNT_COLUMNS, tail: float = 0.01) -> DataFrame:
+    """The model dataset: labelled firm-years of the model sample with scaled features.
+
+    The features of :func:`feature_rows` are clipped to their exact 1% order statistics over the
+    sample and divided by the power of ten above their largest magnitude.
+    """
+    t = Tables(spark, root)
+    cols = model_amounts(t, cols)
+    names = feature_names(cols)
+    base = feature_rows(t, cols).where("in_sample").drop("in_sample")
     clipped = clip_columns(base, names, tail, suffix="_w")
     scaled = magnitude_scale(clipped.drop(*names), [f"{n}_w" for n in names], suffix="_m")
     return scaled.select(ENTITY, TIME, "period", "label", "eps_next_change",
                          *[F.col(f"{n}_w_m").alias(n) for n in names])
 
 
+def scaled_like_sample(rows: DataFrame, names, tail: float = 0.01) -> DataFrame:
+    """``rows`` of :func:`feature_rows` outside the sample, clipped and scaled as :func:`feature_matrix` does it with the sample."""
+    bounds = clip_bounds(rows.where("in_sample"), names, tail)
+    out = attach_one_row(rows.where("not in_sample"), bounds)
+
+    def scaled(c: str):
+        low, high = F.col(f"{c}__lo"), F.col(f"{c}__hi")
+        # Bounds are values of the sample, so the largest of them is the sample's largest magnitude.
+        peak = F.greatest(F.abs(low), F.abs(high))
+        value = F.least(F.greatest(c, low), high)
+        return F.when(peak > 0, value / F.pow(F.lit(10.0), F.ceil(F.log10(peak)))).otherwise(value)
+
+    return out.withColumns({c: scaled(c) for c in names}).drop(*[f"{c}__{end}" for c in names for end in ("lo", "hi")])
+
+
 def model_dataset_build(spark: SparkSession, root: str) -> DataFrame:
     """Labelled, lagged, percentage-change, asset-scaled, clipped and magnitude-scaled feature matrix."""
     return feature_matrix(spark, root)

@@ -7,11 +7,18 @@ range-partitioned ranking, never from gathering a column in one task.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import profile as prof
+from panelkit.plans.fundamentals import fundamentals_firm_year, panel_runs_and_lags
+from panelkit.session import scratch_path
 from panelkit.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def profile_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Per double column of the fundamentals: counts and exact distribution statistics over finite values."""
@@ -34,6 +41,20 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
     return prof.profile_columns(t.annual_funda, t.var_dictionary)
 
 
+def panel_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Full profile of the firm-year panel with its runs: per column the statistics that suit its type.
+
+    The profile is also written as delimited text with a header; where it is goes to the log.
+    """
+    panel = fundamentals_firm_year(spark, root).join(panel_runs_and_lags(spark, root), ["gvkey", "fyear"]).checkpoint()
+    found = prof.full_profile(panel, Tables(spark, root).var_dictionary).checkpoint()
+    path = scratch_path(spark, "panel_profiles", uuid.uuid4().hex)
+    # A row per column of the panel: one file holds them.
+    found.coalesce(1).sortWithinPartitions("position").write.csv(path, header=True, escape='"')
+    log.warning("profile of the panel as delimited text: %s", path)
+    return found
+
+
 # Reference SQL (DuckDB over the raw tables).
 
 def _numeric_sql(table: str, cols: list[str]) -> str:
