@@ -24,6 +24,8 @@ K = 19
 S = 4
 INNER = K - S + 1
 LOW = (1 << 31) - 1  # the bits of a position
+# Bytes of text in a range of keys, about.
+RANGE_BYTES = 8_000_000
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -36,9 +38,11 @@ def with_syncmers(docs: DataFrame, text: str, out: str) -> DataFrame:
     short = f"""CASE WHEN octet_length(codes) >= {4 * K}
         THEN transform(sequence(1, octet_length(codes) - {4 * S - 1}, 4), i -> xxhash64(substring(codes, i, {4 * S})))
         ELSE CAST(array() AS array<bigint>) END"""
-    first = " AND ".join(f"h <= get(short, i + {k})" for k in range(1, INNER))
-    last = " AND ".join(f"get(short, i + {INNER - 1}) <= {f'get(short, i + {k})' if k else 'h'}" for k in reversed(range(INNER - 1)))
-    closed = f"transform(short, (h, i) -> CASE WHEN i <= size(short) - {INNER} AND (({first}) OR ({last})) THEN i END)"
+    # Only the smaller end of a run can be its smallest hash. Beyond the text's end all is null, which is never smallest.
+    inner = [f"get(short, i + {k})" for k in range(1, INNER)]
+    first = " AND ".join(f"h <= {x}" for x in inner[:-1])
+    last = " AND ".join(f"{inner[-1]} <= {x}" for x in reversed(inner[:-1]))
+    closed = f"transform(short, (h, i) -> CASE WHEN CASE WHEN h <= {inner[-1]} THEN {first} ELSE {last} END THEN i END)"
     placed = f"""transform(filter({let("short", short, closed)}, i -> i IS NOT NULL), i -> struct(
         i AS position, shiftrightunsigned(xxhash64(substring(codes, 4 * i + 1, {4 * K})), 32) AS hash))"""
     # Four bytes for each character, so that a run is found without reading the text before it.
@@ -89,16 +93,18 @@ def with_likeness(pairs: DataFrame, a: str, b: str, out: str) -> DataFrame:
     return found.withColumn(out, 2 * common / (F.size(a) + F.size(b))).drop("_both", "_offset")
 
 
-def followers(keys: DataFrame) -> DataFrame:
-    """``keys`` (one column ``key``, no repeats) and the next key in order, ``next``; the first follows the last."""
+def key_ranges(keys: DataFrame, n: int) -> DataFrame:
+    """``keys`` (one column ``key``, no repeats) dealt to about ``n`` ranges: the range ``part`` of each key.
+
+    The first key of a range also has the range before it, in ``before``; the first of all has the last one.
+    """
     checkpoint_root(keys.sparkSession)
-    parts = keys.repartitionByRange("key").withColumn("part", F.spark_partition_id()).checkpoint()
-    # One row for each part: its first key follows the part before.
-    firsts = parts.groupBy("part").agg(F.min("key").alias("first"))
-    order = Window.orderBy("part")
-    firsts = firsts.select("part", F.coalesce(F.lead("first").over(order), F.first("first").over(order)).alias("then"))
-    ahead = parts.withColumn("next", F.lead("key").over(Window.partitionBy("part").orderBy("key")))
-    return ahead.join(firsts, "part").select("key", F.coalesce("next", "then").alias("next"))
+    parts = keys.repartitionByRange(n, "key").withColumn("part", F.spark_partition_id()).checkpoint()
+    # One row for each range.
+    firsts, order = parts.groupBy("part").agg(F.min("key").alias("key")), Window.orderBy("part")
+    last = F.last("part").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    firsts = firsts.select("key", F.coalesce(F.lag("part").over(order), last).alias("before"))
+    return parts.join(firsts, "key", "left")
 
 
 def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -106,27 +112,36 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     The edited text has its last quarter of characters replaced by the first as many of the
     next document by key. Rows with the same key and text have the same next document, the one
-    after them; null keys come first.
+    after them; null keys come first. Texts may be of any length, and an empty table gives no rows.
+    Other columns are left out.
     """
     own = F.coalesce(F.col(text), F.lit(""))
     docs = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(own).alias("content")).alias("key"), own.alias("text"))
-    sizes = docs.groupBy("key").agg(F.floor(F.max(F.length("text")) / 4).cast("int").alias("cut")).checkpoint()
-    order = followers(sizes.select("key")).join(sizes, "key").select(F.col("key").alias("before"), F.col("next").alias("key"), "cut")
-    # Texts are dealt out, not fingerprints, which are larger.
-    nexts = (docs.join(order, "key").select(F.col("before").alias("key"), F.col("text").alias("next_text"), "cut")
-             .dropDuplicates(["key"]))
-    both = docs.join(nexts, "key").withColumn("kept", F.expr("left(text, length(text) - cut)"))
-    both = both.withColumns({"edited": F.expr("concat(kept, left(next_text, cut))"), "n_kept": F.length("kept"),
-                             "rest": F.expr(f"concat(right(kept, {K - 1}), left(next_text, cut))")}).drop("kept", "cut")
-    both = with_syncmers(both, "text", "found")
+    sizes = docs.groupBy("key").agg(F.max(F.octet_length("text")).alias("bytes"), F.count("*").alias("copies")).checkpoint()
+    n = (sizes.agg(F.sum("bytes")).first()[0] or 0) // RANGE_BYTES + 1
+    ranges = key_ranges(sizes.select("key"), n).join(sizes.select("key", "copies"), "key")
+    # Each range also has the first document of the next one, after its own: nothing else has to travel.
+    places = F.array_compact(F.array(F.struct(F.col("part"), F.lit(False).alias("guest")),
+                                     F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("part"), F.lit(True).alias("guest")))))
+    dealt = (docs.dropDuplicates(["key"]).join(ranges, "key").select("key", "text", "copies", F.explode(places).alias("place"))
+             .select("key", "text", "copies", "place.*").repartition("part"))
+    # Anchors are found once for each text, before it meets its neighbour.
+    marked = with_syncmers(dealt, "text", "found").withColumns(
+        {"mark": fingerprint(or_own_hash(F.col("found"), F.col("text"))), "anchored": F.size("found") > 0}).drop("found")
+    order = Window.partitionBy("part").orderBy("guest", "key")
+    both = marked.withColumns({"next_text": F.lead("text").over(order), "next_mark": F.lead("mark").over(order)}).where("not guest")
+    both = both.withColumn("cut", F.expr("length(text) div 4")).withColumn("kept", F.expr("left(text, int(length(text) - cut))"))
+    both = both.withColumns({"edited": F.expr("concat(kept, left(next_text, int(cut)))"), "n_kept": F.length("kept"),
+                             "rest": F.expr(f"concat(right(kept, {K - 1}), left(next_text, int(cut)))")}).drop("kept", "cut", "next_text")
     both = with_syncmers(both, "rest", "late")
-    # The kept part has the anchors it had; only runs that reach beyond it are new.
-    edited = F.expr(f"""concat(filter(found, a -> a.position + {K} <= n_kept),
-        transform(late, a -> struct(a.position + greatest(n_kept - {K - 1}, 0) AS position, a.hash AS hash)))""")
-    both = both.withColumn("changed", edited).select(
-        "key", "text", "edited", "next_text", fingerprint(or_own_hash(F.col("found"), F.col("text"))).alias("mark"),
-        fingerprint(or_own_hash(F.col("changed"), F.col("edited"))).alias("edited_mark"))
+    # The kept part has the anchors it had; only runs that reach beyond it are new. A text without anchors has its own hash at 0.
+    changed = F.expr(f"""concat(
+        CASE WHEN anchored THEN filter(mark, m -> (m & {LOW}L) + {K} <= n_kept) ELSE CAST(array() AS array<bigint>) END,
+        transform(late, a -> shiftleft(CAST(a.hash AS bigint), 32) | CAST(a.position + greatest(n_kept - {K - 1}, 0) AS bigint)))""")
+    both = both.withColumn("changed", changed)
+    alone = fingerprint(or_own_hash(F.array().cast("array<struct<position:int,hash:bigint>>"), F.col("edited")))
+    both = both.withColumn("edited_mark", F.when(F.size("changed") > 0, F.col("changed")).otherwise(alone))
     both = with_likeness(both, "mark", "edited_mark", "near_edited")
-    both = with_anchors(both, "next_text", "next").withColumn("next_mark", fingerprint(F.col("next"))).drop("next", "next_text")
     both = with_likeness(both, "mark", "next_mark", "near_next")
-    return both.select(F.col("key.id").alias(key), "text", "edited", "mark", "edited_mark", "near_edited", "near_next")
+    return (both.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select(F.col("key.id").alias(key), "text", "edited", "mark", "edited_mark", "near_edited", "near_next"))

@@ -68,6 +68,7 @@ def test_likeness_counts_anchors_at_a_common_offset(spark):
 def test_edited_texts_have_the_anchors_of_the_whole_text(spark):
     rng = random.Random(9)
     texts = [made_up_text(rng, n) for n in (0, 1, 3, 5, 8, 9, 12, 40, 300)] + ["größer 😀 " * 9]
+    texts += ["".join(rng.choices("abcdefgh ", k=n)) for n in range(19, 36) for _ in range(12)]  # some of them have no anchor
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = syncmers.compare_with_edits(docs).select("doc_id", "text", "edited", "edited_mark", "near_edited")
     rows = syncmers.with_anchors(found, "edited").withColumn("plain", syncmers.fingerprint(F.col("anchors"))).collect()
