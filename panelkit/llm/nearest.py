@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by largest inner product, for large tables of vectors.
 
-The different vectors are dealt to shards of a bounded size by hash, and each shard gets a
-neighbour graph. Queries search every shard in blocks, and each query keeps the best finds of
+The different vectors are dealt to shards of a bounded size, those of similar length together, and
+each shard gets a neighbour graph. In a graph of very different lengths the longest vector would
+drown the distances between all others. Queries search every shard in blocks, and each query keeps the best finds of
 all shards, scored in double precision. Equal vectors are one point with their smallest ids,
 as many as a result can show, so a vector in a third of the rows costs no more than another.
 
@@ -23,6 +24,8 @@ from panelkit.llm import vector_graph
 from panelkit.session import checkpoint_root
 
 SHARD_ROWS = 8192
+# Vectors whose largest components lie within a factor of 2 ** MAGNITUDE_BITS share shards.
+MAGNITUDE_BITS = 3
 BEAM = 256
 
 
@@ -33,7 +36,7 @@ def usable(vector: Column) -> Column:
 
 
 def different(vectors: DataFrame, ids_kept: int) -> DataFrame:
-    """(vector, ids): each different vector as bytes, with its smallest ids."""
+    """(vector, magnitude, ids): each different vector as bytes, how long it is, and its smallest ids."""
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -41,11 +44,23 @@ def different(vectors: DataFrame, ids_kept: int) -> DataFrame:
             batch = batch.assign(vector=[(np.asarray(v, "<f8") + 0.0).tobytes() for v in batch["vector"]])
             batch = batch.drop_duplicates().sort_values("id")
             lists = batch.groupby("vector", sort=False)["id"].agg(lambda x: x.iloc[:ids_kept].tolist())
-            yield pd.DataFrame({"vector": lists.index, "ids": lists.array})
+            largest = [np.abs(np.frombuffer(v, "<f8")).max() for v in lists.index]
+            magnitude = np.floor(np.log2(np.array(largest, float)) / MAGNITUDE_BITS).astype(int)
+            yield pd.DataFrame({"vector": lists.index, "magnitude": magnitude, "ids": lists.array})
 
-    part = vectors.mapInPandas(gather, "vector binary, ids array<long>")
+    part = vectors.mapInPandas(gather, "vector binary, magnitude int, ids array<long>")
     ids = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))), 1, ids_kept)
-    return part.groupBy("vector").agg(ids.alias("ids"))
+    return part.groupBy("vector", "magnitude").agg(ids.alias("ids"))
+
+
+def in_shards(points: DataFrame) -> tuple[DataFrame, int]:
+    """``points`` with the number of their shard, and how many shards there are."""
+    # A double has few magnitudes: at most 700.
+    sizes = sorted((r.magnitude, r["count"] // SHARD_ROWS + 1) for r in points.groupBy("magnitude").count().collect())
+    first = np.cumsum([0] + [n for _, n in sizes]).tolist()
+    table = points.sparkSession.createDataFrame([(m, n, k) for (m, n), k in zip(sizes, first)], "magnitude int, _shards long, _first long")
+    shard = F.col("_first") + F.pmod(F.xxhash64("vector"), "_shards")
+    return points.join(F.broadcast(table), "magnitude").select("vector", "ids", shard.alias("shard")), first[-1]
 
 
 def as_matrix(vectors: pd.Series) -> np.ndarray:
@@ -94,8 +109,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, id: str, vector: str, top: i
     rows = lambda table: table.select(F.col(id).cast("long").alias("id"), F.col(vector).alias("vector")).where("id is not null").where(usable(F.col("vector")))
     # One more than wanted, for a query finds itself too.
     points = different(rows(vectors), top + 1).checkpoint()
-    n_shards = points.count() // SHARD_ROWS + 1
-    graphs = build_graphs(points.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(n_shards)))).checkpoint()
+    points, n_shards = in_shards(points)
+    graphs = build_graphs(points).checkpoint()
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,7 +121,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, id: str, vector: str, top: i
     n_blocks = wanted.count() // SHARD_ROWS + 1
     blocks = wanted.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(n_blocks)))
     found = search_graphs(graphs.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block")),
-                          blocks.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1).cast("long"))).alias("shard")),
+                          blocks.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(n_shards, 1) - 1).cast("long"))).alias("shard")),
                           top + 1, beam)
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top + 1)

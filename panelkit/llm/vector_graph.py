@@ -30,6 +30,9 @@ class Graph:
 
 
 def evened(vectors: np.ndarray) -> np.ndarray:
+    """The vectors with one more coordinate that gives all of them length 1, once the longest has it."""
+    vectors = vectors / (np.abs(vectors).max(initial=0.0) or 1.0)
+    vectors = vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max(initial=0.0) or 1.0)
     squares = np.einsum("ij,ij->i", vectors, vectors)
     return np.column_stack([vectors, np.sqrt(np.maximum(squares.max(initial=0.0) - squares, 0))]).astype(np.float32)
 
@@ -126,6 +129,9 @@ def build(vectors: np.ndarray, seed: int = 7) -> Graph:
 
 def search(graph: Graph, queries: np.ndarray, beam: int) -> np.ndarray:
     """Indices of the points with the largest inner products that each query finds (-1: fewer points)."""
+    # A query's length doesn't change which points are nearest.
+    queries = queries / np.abs(queries).max(1, keepdims=True)
+    queries = queries / np.linalg.norm(queries, axis=1, keepdims=True)
     targets = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
     parts = [walk(graph, targets[k : k + TOGETHER], beam)[0] for k in range(0, len(targets), TOGETHER)]
     return np.concatenate(parts) if parts else np.zeros((0, beam), int)

@@ -81,6 +81,21 @@ def test_nearest_vectors(spark):
     assert nearest.nearest(few.where("false"), few.where("false"), "vec_id", "v", top=10).count() == 0
 
 
+def test_one_very_long_vector_hides_no_other(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(800, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[5] *= 10_000
+    vectors[6] *= 1e-200
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    hits = 0
+    for r in nearest.nearest(table, table.where("vec_id % 20 = 0"), "vec_id", "v", top=10).collect():
+        scores = (vectors * vectors[r.query_id]).sum(1)
+        scores[r.query_id] = -np.inf
+        hits += r.score >= np.sort(scores)[-10]
+    assert hits / 400 >= 0.95
+
+
 def test_graph_of_one_point():
     graph = vector_graph.build(np.ones((1, 4)))
     assert vector_graph.search(graph, np.ones((2, 4)), 5)[:, 0].tolist() == [0, 0]
