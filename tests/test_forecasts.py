@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from panelkit.operators.profile import full_profile
 from panelkit.plans import forecasts, profiles
 from panelkit.plans.features import feature_matrix, feature_names, feature_rows, model_amounts, scaled_like_sample
-from panelkit.plans.fundamentals import FIRM_YEAR_PANEL_CTE
+from panelkit.plans.fundamentals import FIRM_YEAR_PANEL_CTE, enriched_panel, model_sample_rows
+from panelkit.plans.validation import rolling_folds
 from panelkit.sources.tables import Tables
 from tests.conftest import duck
 
@@ -111,3 +112,19 @@ def test_panel_profile(spark, root):
     assert rows["at"].median == pytest.approx(at) and rows["tic"].distinct == share and rows["at"].description
     assert [rows[c].kind for c in ("gvkey", "datadate", "fyear", "in_run")] == ["text", "date", "numeric", "boolean"]
     assert sorted(r.position for r in rows.values()) == list(range(20)) and rows["gap_lag"].position == 19
+
+
+def test_feature_shift(spark, root):
+    rows = {(r.fold, r.variable): r for r in forecasts.feature_shift(spark, root).collect()}
+    sample = model_sample_rows(enriched_panel(Tables(spark, root))).where("at > 0").select("period", "at", "revt", "dvc").collect()
+    folds = defaultdict(set)
+    for r in rolling_folds(spark, root).collect():
+        folds[r.fold, r.role].add(r.period)
+    assert len(rows) == 33 * len({f for f, _ in folds})
+    for (fold, name), r in rows.items():
+        if name in ("at", "revt", "dvc"):
+            train, test = (np.array([(x[name] or 0.0) / (1 if name == "at" else x.at) for x in sample if x.period in folds[fold, role]]) for role in ("train", "test"))
+            points = np.append(train, test)
+            gaps = [abs((train <= x).mean() - (test <= x).mean()) for x in points]
+            assert (r.shift, r.median_train, r.median_test, r.zeros_train, r.zeros_test) == pytest.approx(
+                (max(gaps), np.median(train), np.median(test), 100 * (train == 0).mean(), 100 * (test == 0).mean()))

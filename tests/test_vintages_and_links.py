@@ -10,11 +10,13 @@ import pytest
 
 from panelkit.functions.markup import absolute, file_name, navigation_links
 from panelkit.operators.panel import best_before
-from panelkit.plans import firm_spreads, pages, vintages
+from panelkit.plans import firm_spreads, histories, pages, vintages
 from tests.conftest import assert_same_rows, duck
 
 CASES = {"known_at_filing": (vintages.known_at_filing, vintages.KNOWN_AT_FILING_SQL),
-         "firm_year_credit_spreads": (firm_spreads.firm_year_credit_spreads, firm_spreads.FIRM_YEAR_CREDIT_SPREADS_SQL)}
+         "firm_year_credit_spreads": (firm_spreads.firm_year_credit_spreads, firm_spreads.FIRM_YEAR_CREDIT_SPREADS_SQL),
+         "eps_restatement_history": (histories.eps_restatement_history, histories.EPS_RESTATEMENT_HISTORY_SQL),
+         "firm_monthly_returns": (histories.firm_monthly_returns, histories.FIRM_MONTHLY_RETURNS_SQL)}
 
 
 @pytest.mark.parametrize("name", list(CASES))
