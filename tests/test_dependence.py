@@ -81,7 +81,7 @@ def brute_mi(values: np.ndarray, labels: np.ndarray, k: int = 3) -> float:
 
 def _sample_rows(root):
     cols = ", ".join(f'coalesce(CASE WHEN NOT isnan(s."{c}") THEN s."{c}" END, 0)' for c in FEATURES)
-    return duck(root).execute("WITH" + MODEL_SAMPLE_CTE + f" SELECT s.period, {cols}, s.label FROM sample s").fetchall()
+    return duck(root).execute("WITH" + MODEL_SAMPLE_CTE + f" SELECT s.period, {cols}, s.label FROM sample s ORDER BY concat_ws('_', s.gvkey, s.fyear)").fetchall()
 
 
 @pytest.mark.parametrize("tables", ["root", "odd_root"])
