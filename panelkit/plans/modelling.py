@@ -1,17 +1,11 @@
-"""The next-year EPS direction model: dependence between features, walk-forward fits and tuning.
+"""The next-year EPS direction model: dependence between features and walk-forward fits.
 
 Models are Spark ML pipelines fitted once per walk-forward fold on that fold's training
-periods; each fit is a distributed job over the fold's rows. Parameter search keeps a
-trial log as a stored table keyed by a hash of the parameters, so a stopped search
-resumes without refitting finished trials.
+periods; each fit is a distributed job over the fold's rows.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import logging
-import random
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -26,21 +20,16 @@ from panelkit.operators.dependence import distance_correlation as dcor_table
 from panelkit.operators.dependence import mutual_information as mi_table
 from panelkit.operators.clustering import ward_clusters
 from panelkit.operators.features import zero_fill
-from panelkit.plans.features import base_amount, dense_amounts, dictionary_descriptions, feature_matrix
+from panelkit.plans.features import dense_amounts, dictionary_descriptions, feature_matrix
 from panelkit.plans.fundamentals import AMOUNT_COLUMNS, enriched_panel, firm_year_panel, model_sample_rows
-from panelkit.plans.validation import exact_auc, metrics_at, walk_forward_folds
-from panelkit.session import checkpoint_root, scratch_path
-from panelkit.sources.stages import finished_subfolders, input_fingerprint, stored_stage
+from panelkit.plans.validation import exact_auc, walk_forward_folds
+from panelkit.sources.stages import input_fingerprint, stored_stage
 from panelkit.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 DEPENDENCE_FEATURES = ("revt", "ni", "at", "epspx")
 KEYS = ("gvkey", "fyear", "period", "label")
 # Fold models fitted at once; each fit is its own Spark job sharing the cluster.
 FIT_PARALLELISM = 8
-# Search trials run at once; each also fits its folds concurrently.
-TRIAL_PARALLELISM = 3
 
 
 def sample_amounts(t: Tables, cols=DEPENDENCE_FEATURES) -> DataFrame:
@@ -155,62 +144,6 @@ def fold_predictions(data: DataFrame, folds: DataFrame, params: dict | None = No
     return reduce(DataFrame.unionByName, outs), models
 
 
-def param_key(params: dict) -> str:
-    return hashlib.sha256(json.dumps(params, sort_keys=True).encode()).hexdigest()[:16]
-
-
-def random_trials(n: int, seed: int = 7) -> list[dict]:
-    """Random parameter sets for the logistic learner (log-uniform regularisation, uniform mixing)."""
-    rng = random.Random(seed)
-    return [{"regParam": round(10 ** rng.uniform(-4, 0), 6), "elasticNetParam": round(rng.uniform(0, 1), 3),
-             "maxIter": rng.choice([10, 20, 40])} for _ in range(n)]
-
-
-def read_trial_log(spark: SparkSession, path: str) -> DataFrame:
-    """One row per parameter set (the first finished run of it).
-
-    Each finished trial is its own folder below ``path``; folders without a commit
-    marker (a trial stopped while writing) are ignored.
-    """
-    folders = finished_subfolders(spark, path)
-    if not folders:
-        return spark.createDataFrame([], "key string, params string, score double, finished_at timestamp")
-    log_rows = spark.read.parquet(*folders)
-    return log_rows.groupBy("key").agg(F.min_by(F.struct("params", "score", "finished_at"), "finished_at").alias("r")
-                                       ).select("key", "r.params", "r.score", "r.finished_at")
-
-
-def search(data: DataFrame, folds: DataFrame, trials: list[dict], log_path: str,
-           parallelism: int = TRIAL_PARALLELISM) -> DataFrame:
-    """Runs the trials not yet in the trial log; each scores the mean validation AUC over folds.
-
-    Trials run concurrently. A finished trial writes its log row at once to a folder of
-    its own (named by its parameter key), so concurrent trials never share a commit, a
-    stopped search loses at most the trials in progress, and a rerun skips every logged
-    parameter set.
-    """
-    spark = data.sparkSession
-    done = {r.key for r in read_trial_log(spark, log_path).select("key").collect()}
-    pending = {}
-    for params in trials:
-        key = param_key(params)
-        if key not in done:
-            pending.setdefault(key, params)
-
-    def run_trial(item):
-        key, params = item
-        preds, _ = fold_predictions(data, folds, params)
-        score = exact_auc(preds.where(F.col("role") == "valid")).agg(F.avg("auc")).first()[0]
-        row = spark.createDataFrame([(key, json.dumps(params, sort_keys=True), score)],
-                                    "key string, params string, score double")
-        row.withColumn("finished_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{log_path}/{key}")
-
-    if pending:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pending)))) as pool:
-            list(pool.map(run_trial, pending.items()))
-    return read_trial_log(spark, log_path)
-
-
 def modelling_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, str]:
     """The stored feature matrix, its walk-forward folds and the inputs' fingerprint.
 
@@ -245,24 +178,6 @@ def walk_forward_predictions(spark: SparkSession, root: str) -> DataFrame:
     return preds
 
 
-def hyperparameter_search(spark: SparkSession, root: str, n_trials: int = 3) -> DataFrame:
-    """Random search of logistic parameters by mean validation AUC over folds, with a resumable log."""
-    data, folds, fp = modelling_inputs(spark, root)
-    trials = random_trials(n_trials)
-    logged = search(data, folds, trials, scratch_path(spark, "trials", fp))
-    keys = [param_key(p) for p in trials]
-    return logged.where(F.col("key").isin(keys)).orderBy(F.col("score").desc(), "key")
-
-
-def trial_log_resume(spark: SparkSession, root: str, n_trials: int = 3) -> DataFrame:
-    """The trial log after a search stopped half-way and was run again: one row per parameter set."""
-    data, folds, fp = modelling_inputs(spark, root)
-    trials = random_trials(n_trials)
-    path = scratch_path(spark, "trials_resume", fp)
-    search(data, folds, trials[: max(1, n_trials // 2)], path)
-    return search(data, folds, trials, path)
-
-
 def feature_groups(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The model's amounts in at most k clusters, by Ward linkage over rows of the distance-correlation matrix."""
     return ward_clusters(amount_distances(spark, root), k)

@@ -1,4 +1,4 @@
-"""Walk-forward fits, the resumable trial log and tables of attributions on the small tables."""
+"""Walk-forward fits and tables of attributions on the small tables."""
 
 from __future__ import annotations
 
@@ -22,13 +22,6 @@ def test_predictions_cover_every_fold_role_row(spark, small):
     assert preds.where((F.col("score") < 0) | (F.col("score") > 1) | F.col("score").isNull()).count() == 0
 
 
-def test_trial_log_keeps_one_row_per_parameter_set(spark, small):
-    log = modelling.trial_log_resume(spark, small, n_trials=2).collect()
-    assert len(log) == 2 == len({r.key for r in log})
-    again = modelling.trial_log_resume(spark, small, n_trials=2).collect()
-    assert sorted((r.key, r.finished_at) for r in again) == sorted((r.key, r.finished_at) for r in log)
-
-
 def test_features_know_their_amount():
     names = {"prcc_f_pc": "prcc_f", "prcc_f_lag1_s": "prcc_f", "at_log": "at", "at_lag1_log": "at", "ni_s": "ni"}
     assert {n: base_amount(n) for n in names} == names
