@@ -8,6 +8,9 @@ update per character of the second string).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +45,54 @@ def similarity_score(a: str | None, b: str | None) -> int | None:
     return int(x + 0.5)
 
 
+def lcs_lengths(a: str, masks: dict[str, np.ndarray], words: int, n: int) -> np.ndarray:
+    """:func:`lcs_length` of ``a`` and each of ``n`` strings of up to 64 * ``words`` characters.
+
+    ``masks`` has for each character the places where the strings hold it, as bits in ``words`` rows.
+    """
+    v = np.full((words, n), ~np.uint64(0))
+    u, rest = np.empty_like(v), np.empty_like(v)
+    for ch in a:
+        if ch not in masks:
+            continue
+        np.bitwise_and(v, masks[ch], out=u)
+        np.bitwise_xor(v, u, out=rest)
+        if words == 1:
+            v += u
+        else:
+            carry = np.zeros(n, np.uint64)
+            for word, more in zip(v, u):
+                word += more
+                over = word < more
+                word += carry
+                carry = (over | (word < carry)).astype(np.uint64)
+        v |= rest
+    # Places behind a string's end are never matched and keep their bit.
+    return 64 * words - np.bitwise_count(v).sum(0, dtype=np.int32)
+
+
+def most_similar(left: Sequence[str], right: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each left string the place of the first right one with the highest :func:`similarity_score`, and that score."""
+    size = np.array([len(b) for b in right])
+    words = np.maximum(-(-size // 64), 1)
+    scores = np.zeros((len(left), len(right)), np.int32)
+    for w in np.unique(words):
+        at = np.flatnonzero(words == w)
+        sizes = size[at]
+        masks: dict[str, np.ndarray] = {}
+        for k, b in enumerate(at):
+            for i, ch in enumerate(right[b]):
+                if ch not in masks:
+                    masks[ch] = np.zeros((w, len(at)), np.uint64)
+                masks[ch][i // 64, k] |= np.uint64(1 << i % 64)
+        for j, a in enumerate(left):
+            total = len(a) + sizes
+            share = 200.0 * lcs_lengths(a, masks, w, len(at)) / np.maximum(total, 1)
+            scores[j, at] = np.where(total > 0, share + 0.5, 100)
+    best = scores.argmax(1)
+    return best, scores[np.arange(len(left)), best]
+
+
 @F.pandas_udf(IntegerType())
 def _similarity_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similarity_score(x, y) for x, y in zip(a, b)], dtype="Int32")

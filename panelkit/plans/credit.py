@@ -3,23 +3,25 @@
 The quote table is the largest input and one ticker may carry a large share of it, so
 every statistic here is an aggregation that Spark combines map-side (counts, sums,
 HyperLogLog sketches) or is grouped by day as well as ticker. The crosswalk to company
-names compares each quoted name only with names that could score at least as well,
-found by n-gram and character-token prefix filtering, never with every company name.
+names compares blocks of names at once, with a few machine instructions for a character
+of one name and a whole other name, so that every pair is looked at.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.similarity import normalize_name, similarity
+from panelkit.functions.similarity import most_similar, normalize_name
 from panelkit.operators.clean import key_overlap
 from panelkit.operators.order_stats import exact_medians
 from panelkit.plans.fundamentals import FIRM_YEAR_PANEL_CTE, firm_year_panel
-from panelkit.session import scratch_path
+from panelkit.session import checkpoint_root, scratch_path
 from panelkit.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -85,67 +87,35 @@ def daily_medians(quotes: DataFrame) -> DataFrame:
     return counts.join(medians, cond).select(*[counts[k] for k in group], "n_quotes", "spread_median", "n_dealers")
 
 
-def _grams(name: str, n: int) -> F.Column:
-    """Distinct character n-grams of a string column (the whole string when shorter)."""
-    c = F.col(name)
-    starts = F.sequence(F.lit(1), F.greatest(F.length(c) - n + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(c, i, n)))
+def _blocks(names: DataFrame, column: str, size: int) -> DataFrame:
+    """The distinct non-NULL values of a column in sorted arrays of about ``size``."""
+    checkpoint_root(names.sparkSession)
+    names = names.where(F.col(column).isNotNull()).select(column).distinct().checkpoint()
+    n = max(1, -(-names.count() // size))
+    return names.groupBy(F.pmod(F.xxhash64(column), F.lit(n)).alias("_b")).agg(F.sort_array(F.collect_list(column)).alias(column)).drop("_b")
 
 
-def _char_tokens(df: DataFrame, name: str) -> DataFrame:
-    """(name, token): each character with its occurrence number, so a name is a multiset of tokens."""
-    chars = df.select(name, F.posexplode(F.split(F.col(name), "")).alias("_p", "_c")).where(F.col("_c") != "")
-    occ = F.row_number().over(Window.partitionBy(name, "_c").orderBy("_p"))
-    return chars.withColumn("_k", occ).select(name, F.concat(F.col("_c"), F.lit("#"), F.col("_k")).alias("token"))
+def best_matches(left: DataFrame, right: DataFrame, left_size: int = 2000, right_size: int = 4000) -> DataFrame:
+    """For each left ``name`` the right ``name`` with the highest similarity; ties go to the smaller right name.
 
-
-def _top_score(scored: DataFrame) -> DataFrame:
-    """Per lname the highest score and, among names with it, the smallest rname."""
-    top = scored.groupBy("lname").agg(F.max("score").alias("score"))
-    return scored.join(top, ["lname", "score"]).groupBy("lname", "score").agg(F.min("rname").alias("rname"))
-
-
-def best_matches(left: DataFrame, right: DataFrame, gram: int = 3, prefix: int = 5) -> DataFrame:
-    """For each left ``name`` the right ``name`` with the highest similarity, without comparing all pairs.
-
-    Pass 1 compares each left name with the right names sharing one of its ``prefix``
-    rarest character n-grams, giving a best score s. Pass 2 makes the answer exact: a
-    right name scoring above s must share at least tau characters (as a multiset) with
-    the left name, where tau follows from s and the lengths; by the prefix-filter
-    principle it then contains one of the left name's ``len - tau + 1`` rarest character
-    tokens, so only right names holding one of those are compared. Ties in score go to
-    the smaller right name.
+    Names are dealt into blocks, and a task compares a block of left names with a block of right
+    ones at a time, so its memory doesn't grow with the tables. Only each left name's best match
+    in a block leaves the task.
     """
-    rnames = right.select(F.col("name").alias("rname")).distinct()
-    lnames = left.select(F.col("name").alias("lname")).distinct()
-
-    rg = rnames.select("rname", F.explode(_grams("rname", gram)).alias("g"))
-    gdf = rg.groupBy("g").agg(F.count(F.lit(1)).alias("df"))
-    lg = lnames.select("lname", F.explode(_grams("lname", gram)).alias("g")).join(gdf, "g")
-    rare = Window.partitionBy("lname").orderBy("df", "g")
-    picked = lg.withColumn("_r", F.row_number().over(rare)).where(F.col("_r") <= prefix)
-    first = picked.join(rg, "g").select("lname", "rname").distinct()
-    first = first.withColumn("score", similarity("lname", "rname"))
-    best1 = lnames.join(_top_score(first).select("lname", "score"), "lname", "left").fillna(0, ["score"])
-
-    # Pass 2: the exact remainder by character-token prefix filtering.
-    rt = _char_tokens(rnames, "rname")
-    tdf = rt.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    la = F.length("lname").cast("double")
-    s = F.col("score").cast("double") + 0.5
-    lb_min = F.when(s < 199.5, s * la / (199.5 - s))
-    tau = F.ceil(s * (la + lb_min) / 200.0)
-    need = best1.withColumn("_p", (F.length("lname") - tau + 1).cast("int")).where(F.col("_p") > 0)
-    lt = _char_tokens(need.select("lname"), "lname").join(need.select("lname", "_p"), "lname")
-    lt = lt.join(tdf, "token", "left").fillna(0, ["df"])
-    ordered = Window.partitionBy("lname").orderBy("df", "token")
-    prefix_tokens = lt.withColumn("_r", F.row_number().over(ordered)).where(F.col("_r") <= F.col("_p"))
-    second = (prefix_tokens.where(F.col("df") > 0).join(rt, "token").select("lname", "rname").distinct()
-              .join(first.select("lname", "rname"), ["lname", "rname"], "left_anti"))
-    second = second.withColumn("score", similarity("lname", "rname"))
-    best = _top_score(first.unionByName(second))
-    return best.select(F.col("lname").alias("name"), F.col("rname").alias("best_name"),
-                       F.col("score").cast("int").alias("best_score"))
+    lefts = _blocks(left.select(F.col("name").alias("lname")), "lname", left_size)
+    rights = _blocks(right.select(F.col("name").alias("rname")), "rname", right_size)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lnames, rnames in zip(batch["lname"], batch["rname"]):
+                place, score = most_similar(lnames, rnames)
+                yield pd.DataFrame({"name": lnames, "best_name": rnames[place], "best_score": score})
+
+    # A given number of partitions, as Spark would put the few pairs of blocks into one task.
+    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = lefts.crossJoin(rights).repartition(n).mapInPandas(compare, "name string, best_name string, best_score int")
+    best = F.min(F.struct((-F.col("best_score")).alias("s"), "best_name"))
+    return found.groupBy("name").agg(best.alias("_m")).select("name", "_m.best_name", (-F.col("_m.s")).alias("best_score"))
 
 
 def name_crosswalk(quotes: DataFrame, panel: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -65,3 +66,14 @@ def test_name_crosswalk_against_brute_force(spark, request, tables):
         assert similarity_score(_norm(short), _norm(r.best_name)) == r.best_score
         below += r.best_score < exact
     assert below <= 0.05 * len(got)
+
+
+def test_best_matches_over_several_blocks_and_long_names(spark):
+    rng = random.Random(3)
+    # Made-up names of few letters; some are longer than a machine word has bits.
+    left, right = ([("".join(rng.choices("abc é", k=rng.choice(sizes))),) for _ in range(60)] for sizes in ((0, 4, 20, 90), (3, 18, 64, 65, 130)))
+    found = credit.best_matches(*(spark.createDataFrame([*names, (None,)], "name string") for names in (left, right)), left_size=25, right_size=20).collect()
+    assert sorted(r.name for r in found) == sorted({a for a, in left})
+    for r in found:
+        score, name = min((-similarity_score(r.name, b), b) for b, in right)
+        assert (r.best_score, r.best_name) == (-score, name)
