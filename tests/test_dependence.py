@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from panelkit.operators import dependence
 from panelkit.operators.clustering import ward_labels
 from panelkit.plans import modelling
 from panelkit.plans.fundamentals import MODEL_SAMPLE_CTE
@@ -104,6 +105,21 @@ def test_mutual_information_within_tolerance(spark, root):
         assert abs(got[f] - brute_mi(values, labels)) <= 0.02, f
 
 
+def test_dependence_is_the_same_in_parts(spark):
+    rng = np.random.default_rng(4)
+    values = np.exp(rng.integers(0, 9, size=(90, 4)) / 3) * np.array([1.0, 1.0, 0.5, 0.0]) + rng.normal(size=(90, 4)) * [0, 1, 0, 0]
+    rows = [(i % 2, f"r{i:02}", f, float(v), int(i % 3 == 0)) for i, r in enumerate(values) for f, v in zip(FEATURES, r)]
+    long = spark.createDataFrame(rows, "period int, row_id string, feature string, value double, label int")
+    want = brute_dcor([(i % 2, *r) for i, r in enumerate(values)])
+    for chunk in (1000, 20, 11):
+        got = {(r.feature_a, r.feature_b): r.dcor for r in dependence.distance_correlation(long, chunk=chunk).collect()}
+        assert got == pytest.approx(want, abs=1e-6)
+    labels = np.array([int(i % 3 == 0) for i in range(90)])
+    for stretch in (1000, 7):
+        got = {r.feature: r.mi for r in dependence.mutual_information(long, stretch=stretch).collect()}
+        assert got == pytest.approx({f: brute_mi(values[:, i], labels) for i, f in enumerate(FEATURES)}, abs=1e-9)
+
+
 def test_ward_groups_close_points():
     pts = np.array([[0.0, 0.1], [0.05, 0.12], [5.0, 5.0], [5.1, 4.9], [10.0, 0.0]])
     assert ward_labels(pts, 3) == [0, 0, 1, 1, 2]
