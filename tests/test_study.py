@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators.clustering import cut_merges, ward_merges
-from panelkit.operators.learners import FITS
+from panelkit.operators.learners import FITS, Linear
 from panelkit.plans import study
 from panelkit.plans.search import Job, predictions
 
@@ -46,6 +46,20 @@ def test_attributions_match_full_enumeration(spark, learner):
     assert scores == pytest.approx({f"g{i}": s for i, s in enumerate(model.score(test))})
 
 
+def test_explained_rows_are_not_copied_for_their_walks(spark):
+    rows = spark.range(40).selectExpr("string(id) AS gvkey", "2000 AS fyear", "7 AS period", "int(id % 2) AS label", "array(float(id), 1f) AS x")
+    folds = spark.createDataFrame([(1, "test", 7)], "fold int, role string, period int")
+    model = Linear(np.array([0.1, 0.2, 0.0]))
+    found = study.attributions(rows, folds, {1: {0: model}}, Job(0, "logistic", {}, (0, 1)), ["a", "b"])
+    after = found._jdf.queryExecution().optimizedPlan().toString().split("InPandas")[0]
+    assert found.count() == 80 and "Aggregate" not in after and "Repartition" not in after
+
+
+def test_hashes_go_on_as_columns_do(spark):
+    rows = spark.range(50).selectExpr("xxhash64(string(id)) AS h", "int(id * 99991) AS n", "xxhash64(string(id), int(id * 99991)) AS both").toPandas()
+    assert (study.hash_on(rows["n"].to_numpy(), rows["h"].to_numpy()) == rows["both"]).all()
+
+
 def test_one_merge_tree_gives_every_number_of_groups():
     points = np.array([[0.0], [10.0], [0.1], [10.3], [30.0]])
     merges = ward_merges(points)
