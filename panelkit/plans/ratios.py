@@ -1,12 +1,14 @@
 """Monthly financial ratios: key repair, firm-constant sector codes, carry-forward and year-end rows.
 
-Repairs are pre-aggregated lookups joined back (a hot security or firm is combined
-map-side); the carry-forward windows split each firm's history by calendar year.
+A security has a row a month, so its rows are brought together once and firm keys are filled in place.
+What a firm's other years hold comes from a summary with a row for each year, so that no
+firm's history has to fit in one task. Repaired rows are stored, as reports read them too.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from panelkit.functions.columns import id_to_string
 from panelkit.operators.audit import repair_report as stage_report
 from panelkit.operators.panel import fill_from_groups, forward_fill_split, keep_latest
+from panelkit.session import scratch_path
+from panelkit.sources.stages import save_stage
 from panelkit.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -23,8 +27,14 @@ FILLED_RATIOS = ("bm", "roa", "roe", "npm")
 
 
 def typed_ratios(raw: DataFrame) -> DataFrame:
-    """Distinct ratio rows with the security number and sector codes as digit strings."""
-    rows = raw.distinct()
+    """Distinct ratio rows with the security number and sector codes as digit strings.
+
+    The rows of a security are placed together; ``_place`` is its number, or a hash of the row if it has none.
+    Partitions are smaller than usual, as a task sorts its rows for each pass of ``fill_firm_keys``.
+    """
+    parts = 4 * int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.coalesce(id_to_string("permno"), F.concat(F.lit("-"), F.xxhash64(*raw.columns).cast("string")))
+    rows = raw.withColumn("_place", place).repartition(parts, "_place").distinct()
     return rows.withColumns({"permno": id_to_string("permno"), **{c: id_to_string(c) for c in SECTOR_COLUMNS}})
 
 
@@ -33,38 +43,37 @@ def fill_firm_keys(df: DataFrame) -> DataFrame:
 
     Four passes, each seeing the previous: last non-NULL by public date among rows with
     the same (permno, qdate); the same for (permno, adate); then the first non-NULL of
-    each grouping.
+    each grouping. As ``df`` has the rows of a security in one place, no pass shuffles them.
     """
-    groupings = [("permno", "qdate"), ("permno", "adate"), ("permno", "qdate"), ("permno", "adate")]
+    groupings = [("_place", "qdate"), ("_place", "adate"), ("_place", "qdate"), ("_place", "adate")]
     return fill_from_groups(df, "gvkey", groupings, "public_date", [False, False, True, True])
 
 
-def firm_constant_sectors(df: DataFrame) -> DataFrame:
-    """Every row of a firm gets the firm's last non-NULL code by public date, or '' if none.
+def keyed_ratios(raw: DataFrame) -> DataFrame:
+    """``typed_ratios`` with firm keys filled, stored; ``own_gvkey`` is the key that a row came with."""
+    spark = raw.sparkSession
+    rows = fill_firm_keys(typed_ratios(raw).withColumn("own_gvkey", F.col("gvkey"))).drop("_place")
+    return save_stage(rows, scratch_path(spark, "ratios", uuid.uuid4().hex))
+
+
+def clean_ratios(keyed: DataFrame) -> DataFrame:
+    """Sector codes made firm-constant and ratios carried forward, for the rows of ``keyed_ratios``.
 
-    Rows without a firm key keep their own codes. The lookup is one aggregate per firm.
+    Every row of a firm gets the firm's last non-NULL code by public date, or '' if none. The
+    listed ratios are carried forward per firm by public date. Rows without a firm key stay as they are.
     """
-    order = F.struct("public_date", "permno")
-    lookup = df.where(F.col("gvkey").isNotNull()).groupBy("gvkey").agg(*[
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"_last_{c}") for c in SECTOR_COLUMNS])
-    out = df.join(lookup, "gvkey", "left")
-    return out.withColumns({
-        c: F.when(F.col("gvkey").isNull(), F.col(c)).otherwise(F.coalesce(F.col(f"_last_{c}"), F.lit("")))
-        for c in SECTOR_COLUMNS
-    }).drop(*[f"_last_{c}" for c in SECTOR_COLUMNS])
-
-
-def carry_ratios_forward(df: DataFrame) -> DataFrame:
-    """Carries the listed ratios forward per firm by public date; rows without a firm key stay as they are."""
-    keyed = df.where(F.col("gvkey").isNotNull())
+    rows = keyed.drop("own_gvkey")
     order = ["public_date", "permno", *FILLED_RATIOS]
-    filled = forward_fill_split(keyed, "gvkey", F.year("public_date"), order, list(FILLED_RATIOS))
-    return filled.unionByName(df.where(F.col("gvkey").isNull()))
+    year = F.coalesce(F.year("public_date"), F.lit(0))
+    filled = forward_fill_split(rows.where(F.col("gvkey").isNotNull()), "gvkey", year, order, list(FILLED_RATIOS), constant=SECTOR_COLUMNS)
+    filled = filled.withColumns({c: F.coalesce(c, F.lit("")) for c in SECTOR_COLUMNS})
+    return filled.unionByName(rows.where(F.col("gvkey").isNull()))
 
 
-def clean_ratios(raw: DataFrame) -> DataFrame:
-    """Distinct rows, firm keys filled, sector codes firm-constant, ratios carried forward."""
-    return carry_ratios_forward(firm_constant_sectors(fill_firm_keys(typed_ratios(raw))))
+def sector_report(keyed: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Sector codes of rows that came with a firm key, and of those that have one after the repair."""
+    before = keyed.where(F.col("own_gvkey").isNotNull()).drop("gvkey").withColumnRenamed("own_gvkey", "gvkey")
+    return stage_report(before, cleaned.where(F.col("gvkey").isNotNull()), "gvkey", list(SECTOR_COLUMNS))
 
 
 def null_cells(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -90,11 +99,9 @@ def ratios_clean(spark: SparkSession, root: str) -> DataFrame:
 
     Logs the sector repair report and the NULL cells left per column.
     """
-    raw = Tables(spark, root).firm_ratios
-    cleaned = clean_ratios(raw)
-    before = typed_ratios(raw).where(F.col("gvkey").isNotNull())
-    after = cleaned.where(F.col("gvkey").isNotNull())
-    for row in stage_report(before, after, "gvkey", list(SECTOR_COLUMNS)).collect():
+    keyed = keyed_ratios(Tables(spark, root).firm_ratios)
+    cleaned = save_stage(clean_ratios(keyed), scratch_path(spark, "ratios", uuid.uuid4().hex))
+    for row in sector_report(keyed, cleaned).collect():
         log.warning("sector repair %s", row.asDict())
     log.warning("NULL cells %s", null_cells(cleaned, list(cleaned.columns)).first().asDict())
     return cleaned.select("gvkey", "permno", "public_date", "gsector", "ffi48", *FILLED_RATIOS)
@@ -102,10 +109,8 @@ def ratios_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def repair_report(spark: SparkSession, root: str) -> DataFrame:
     """Sector codes before and after the repair: firms with several values or blanks, and NULL cells."""
-    raw = Tables(spark, root).firm_ratios
-    before = typed_ratios(raw).where(F.col("gvkey").isNotNull())
-    after = clean_ratios(raw).where(F.col("gvkey").isNotNull())
-    out = stage_report(before, after, "gvkey", list(SECTOR_COLUMNS))
+    keyed = keyed_ratios(Tables(spark, root).firm_ratios)
+    out = sector_report(keyed, clean_ratios(keyed))
     return out.select("stage", "variable", F.col("multi").cast("long"), F.col("blanks").cast("long"),
                       F.col("nulls").cast("long"))
 
