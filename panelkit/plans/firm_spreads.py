@@ -24,11 +24,20 @@ def fiscal_months(panel: DataFrame, length: int = 12) -> DataFrame:
             .select("gvkey", "fyear", "tic", "month", (F.col("month") == F.col("end")).alias("last")))
 
 
+def quotes_in_years(quotes: DataFrame, panel: DataFrame) -> DataFrame:
+    """The quotes (tic, month, ...) of each firm-year.
+
+    Months of firm-years are twelve times as many as the planner takes them for, so that it would send
+    them all to every task; both sides are shuffled instead.
+    """
+    return quotes.join(fiscal_months(panel).hint("merge"), ["tic", "month"])
+
+
 def spreads_by_year(panel: DataFrame, quotes: DataFrame) -> DataFrame:
     """One row for each row of ``panel`` (gvkey, fyear, tic, datadate): its quotes' numbers, medians and change."""
     rows = quotes.where(F.col("spread_5y").isNotNull() & ~F.isnan("spread_5y")).select(
         F.col("ticker").alias("tic"), F.trunc("quote_date", "month").alias("month"), "contributor", "spread_5y")
-    found = rows.join(fiscal_months(panel), ["tic", "month"])
+    found = quotes_in_years(rows, panel)
     counts = found.groupBy("gvkey", "fyear").agg(F.count("*").alias("n_quotes"), F.countDistinct("contributor").alias("n_dealers"))
     parts = F.when(F.col("last"), F.array(F.lit("median"), F.lit("end"))).otherwise(F.array(F.lit("median")))
     long = found.select("gvkey", "fyear", F.explode(parts).alias("part"), "spread_5y")
