@@ -34,7 +34,7 @@ def parsed(spark: SparkSession, path: str, columns: list[str], preamble: int) ->
     # The records of a file follow each other in one partition, and a checkpoint keeps their numbers.
     rows = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_n")).checkpoint()
     first = rows.groupBy("_file").agg(F.min("_n").alias("_first"))
-    return rows.join(first, "_file").where(F.col("_n") - F.col("_first") >= preamble).select(
+    return rows.join(F.broadcast(first), "_file").where(F.col("_n") - F.col("_first") >= preamble).select(
         *columns, F.col("_text").alias("broken"), F.col("_file").alias("file"))
 
 
