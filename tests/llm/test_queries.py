@@ -127,3 +127,15 @@ def test_pipeline(spark, folder, monkeypatch):
     # Repeated ids and a table without rows.
     assert {r.text for r in corpus_pipeline.drop_near_duplicates(spark, before.selectExpr("1L AS doc_id", "text", "lang", "source", "n_chars"), folder).collect()}
     assert corpus_pipeline.identify_language(spark, before.where("false"), folder).count() == 0
+
+
+def test_pipeline_cuts_repeated_passages_of_over_50_words(spark, tmp_path):
+    # Words of three to six letters, made up for this test.
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 6))) for _ in range(n))
+    passage, short = words(52), words(20)
+    assert len(passage) < 400
+    texts = [f"{words(40)}{i} {passage if i < 3 else short} {i}{words(40)}" for i in range(5)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()}
+    assert left == {i: text.replace(f" {passage} ", "") for i, text in enumerate(texts)}
