@@ -78,13 +78,10 @@ def spread_outliers(quotes: DataFrame, factor: float = 10.0) -> DataFrame:
 def daily_medians(quotes: DataFrame) -> DataFrame:
     """Per (day, ticker, tier, currency, clause): quotes with a spread, exact median spread, distinct dealers."""
     rows = quotes.where(F.col("ticker").isNotNull() & F.col("spread_5y").isNotNull())
-    group = ["quote_date", "ticker", "tier", "ccy", "doc_clause"]
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n_quotes"),
-                                      F.countDistinct("contributor").alias("n_dealers"))
-    medians = exact_medians(rows, group, "spread_5y", "spread_median")
-    # doc_clause can be NULL, so the keys are matched NULL-safely.
-    cond = [counts[k].eqNullSafe(medians[k]) for k in group]
-    return counts.join(medians, cond).select(*[counts[k] for k in group], "n_quotes", "spread_median", "n_dealers")
+    # All from one grouping, so that quotes are shuffled once. A task holds a group's different spreads and dealers.
+    return rows.groupBy("quote_date", "ticker", "tier", "ccy", "doc_clause").agg(
+        F.count(F.lit(1)).alias("n_quotes"), F.percentile("spread_5y", 0.5).alias("spread_median"),
+        F.size(F.collect_set("contributor")).cast("long").alias("n_dealers"))
 
 
 def _blocks(names: DataFrame, column: str, size: int) -> DataFrame:

@@ -6,7 +6,7 @@ unbounded streaming state:
 
 * The deduplicated quote table is partitioned by ``quote_date``. Each micro-batch keeps
   one row per ``quote_id`` and appends only the ids not already stored, checking just
-  the stored partitions of the batch's quote dates (dynamic partition pruning). A batch
+  the stored partitions of the batch's quote dates. A batch
   replayed after a stop finds its rows stored and appends nothing.
 * The daily statistics and the quotes behind them are partitioned by month, which keeps the
   number of folders small. Each micro-batch recomputes the statistics of the months it
@@ -38,18 +38,22 @@ def quote_stream(spark: SparkSession, landing: str, schema: StructType, files_pe
             .option("latestFirst", "false").parquet(landing))
 
 
-def _append_new_quotes(batch: DataFrame, table: str, folder: str) -> None:
-    """Appends the batch's quotes whose id is not stored yet; ``folder`` is the partition column."""
-    fresh = batch.dropDuplicates(["quote_id"])
+def _append_new_quotes(batch: DataFrame, table: str, folder: str, touched: list) -> None:
+    """Appends the batch's quotes whose id is not stored yet; ``folder`` is the partition column, ``touched`` its values in the batch."""
+    fresh = batch.repartition("quote_id").dropDuplicates(["quote_id"])
     if path_exists(batch.sparkSession, table):
-        touched = fresh.select(folder).distinct()
-        known = _stored(batch, table).join(touched, folder, "left_semi").select("quote_id")
+        known = _stored(batch, table).where(F.col(folder).isin(touched)).select("quote_id")
         fresh = fresh.join(known, "quote_id", "left_anti")
     # One writer per folder: each batch adds one file per folder it touches, not one
     # per task and folder, so the stored table's file count stays proportional to time.
     fresh.repartition(folder).write.mode("append").partitionBy(folder).parquet(table)
 
 
+def _folders(batch: DataFrame, folder: str) -> list:
+    """The days or months of a batch."""
+    return [r[0] for r in batch.select(folder).distinct().collect()]
+
+
 def _stored(batch: DataFrame, table: str) -> DataFrame:
     return batch.sparkSession.read.schema(batch.schema).parquet(table)
 
@@ -58,9 +62,7 @@ def run_quote_dedupe(spark: SparkSession, landing: str, schema: StructType, tabl
                      files_per_batch: int = 50) -> None:
     """Processes every delivered file not yet processed, then stops (``availableNow``)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # its files are read once, not once for each use
-        _append_new_quotes(batch, table, "quote_date")
-        batch.unpersist()
+        _append_new_quotes(batch, table, "quote_date", _folders(batch, "quote_date"))
 
     query = (quote_stream(spark, landing, schema, files_per_batch).writeStream
              .foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -72,13 +74,12 @@ def run_daily_spreads(spark: SparkSession, landing: str, schema: StructType, quo
                       checkpoint: str, files_per_batch: int = 50) -> None:
     """Maintains per-day spread medians over the quote stream, late rows included."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("month", F.date_format("quote_date", "yyyy-MM")).persist()
-        _append_new_quotes(batch, quotes_table, "month")
-        touched = _stored(batch, quotes_table).join(batch.select("month").distinct(), "month", "left_semi")
-        stats = daily_medians(touched).withColumn("month", F.date_format("quote_date", "yyyy-MM"))
+        batch = batch.withColumn("month", F.date_format("quote_date", "yyyy-MM"))
+        months = _folders(batch, "month")
+        _append_new_quotes(batch, quotes_table, "month", months)
+        stats = daily_medians(_stored(batch, quotes_table).where(F.col("month").isin(months))).withColumn("month", F.date_format("quote_date", "yyyy-MM"))
         (stats.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(stats_table))
-        batch.unpersist()
 
     query = (quote_stream(spark, landing, schema, files_per_batch).writeStream
              .foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -77,3 +77,12 @@ def test_best_matches_over_several_blocks_and_long_names(spark):
     for r in found:
         score, name = min((-similarity_score(r.name, b), b) for b, in right)
         assert (r.best_score, r.best_name) == (-score, name)
+
+
+def test_daily_medians_shuffle_quotes_once(spark):
+    rows = [("2020-01-02", "A", "SNR", "USD", None, d, s) for d, s in (("X", 1.0), ("X", 4.0), ("Y", 2.0), (None, 3.0), ("Z", None))]
+    quotes = spark.createDataFrame(rows, "quote_date string, ticker string, tier string, ccy string, doc_clause string, contributor string, spread_5y double")
+    found = credit.daily_medians(quotes)
+    assert [(r.n_quotes, r.spread_median, r.n_dealers) for r in found.collect()] == [(4, 2.5, 2)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
+    assert "Join" not in found._jdf.queryExecution().sparkPlan().toString()
